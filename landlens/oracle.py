@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SQL_PACKAGES = ("landlens.operators", "landlens.sources")
+SQL_PACKAGES = ("landlens.operators", "landlens.sources", "landlens.streaming")
 
 
 def oracle_queries() -> dict[str, str]:
