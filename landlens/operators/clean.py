@@ -106,19 +106,25 @@ def typed_listings(listings: DataFrame) -> DataFrame:
     )
 
 
-def enrich(typed: DataFrame) -> DataFrame:
+def with_dedup_identity(typed: DataFrame) -> DataFrame:
+    """Add the posting date and the duplicate identity (street, district, whole area)."""
+    return typed.withColumns(
+        {
+            "ngay_dang_parsed": parse_post_date("ngay_dang"),
+            "dedup_street": F.lower(F.trim("duong_pho")),
+            "dedup_district": F.lower(F.trim("quan_huyen")),
+            "dedup_area": F.col("dien_tich").cast("int"),
+        }
+    )
+
+
+def derive(df: DataFrame) -> DataFrame:
     """Derived columns of the clean table (district, calendar, ratios, key)."""
-    parsed = parse_post_date("ngay_dang")
     street = F.lower(F.trim("duong_pho"))
     district = F.lower(F.trim("quan_huyen"))
-    area_whole = F.col("dien_tich").cast("int")
-    return typed.withColumns(
+    return df.withColumns(
         {
             "quan_huyen_clean": clean_district("quan_huyen"),
-            "ngay_dang_parsed": parsed,
-        }
-    ).withColumns(
-        {
             "year": F.year("ngay_dang_parsed"),
             "month": F.month("ngay_dang_parsed"),
             "year_month": unpadded_month_label("ngay_dang_parsed"),
@@ -130,15 +136,12 @@ def enrich(typed: DataFrame) -> DataFrame:
             "rooms_per_100sqm": F.try_divide(
                 F.col("so_phong_ngu").cast("double") * 100, F.col("dien_tich").cast("double")
             ),
-            "dedup_street": street,
-            "dedup_district": district,
-            "dedup_area": area_whole,
             "dedup_key": F.concat_ws(
                 "|",
                 F.col("city_norm"),
                 street,
                 F.coalesce(district, F.lit("")),
-                area_whole.cast("string"),
+                F.col("dien_tich").cast("int").cast("string"),
                 F.col("gia_ban").cast("string"),
             ),
         }
@@ -160,36 +163,41 @@ CLEAN_COLUMNS = LANDED_COLUMNS + [
     "dedup_key",
 ]
 
+# Columns carried through deduplication; all others derive from them.
+_SURVIVOR_COLUMNS = LANDED_COLUMNS + ["city_norm"]
+
 
-def deduplicate(enriched: DataFrame) -> DataFrame:
+def deduplicate(keyed: DataFrame) -> DataFrame:
     """One row per duplicate group: the earliest posting date wins (null last).
 
     Implemented as a grouped min over a struct whose leading fields are the
-    ordering (date null flag, date) followed by every remaining column, so
-    the survivor is deterministic and a recomputation after executor loss
-    picks the same row. The aggregate combines partially before the shuffle.
+    ordering (date null flag, date) followed by every stored column, so the
+    survivor is deterministic and a recomputation after executor loss picks
+    the same row. The aggregate combines partially before the shuffle, so a
+    very frequent key is reduced on the map side and never gathers in one
+    task. Only stored columns travel through the shuffle.
     """
-    rest = [c for c in CLEAN_COLUMNS if c not in ("ngay_dang_parsed",)]
     order = F.struct(
         F.col("ngay_dang_parsed").isNull().alias("_undated"),
         F.col("ngay_dang_parsed").alias("ngay_dang_parsed"),
-        *[F.col(c).alias(c) for c in rest],
+        *[F.col(c).alias(c) for c in _SURVIVOR_COLUMNS],
     )
     return (
-        enriched.groupBy(*DEDUP_COLUMNS)
+        keyed.groupBy(*DEDUP_COLUMNS)
         .agg(F.min(order).alias("_row"))
-        .select(*[F.col(f"_row.{c}").alias(c) for c in CLEAN_COLUMNS])
+        .select(*[F.col(f"_row.{c}").alias(c) for c in _SURVIVOR_COLUMNS + ["ngay_dang_parsed"]])
     )
 
 
 def clean_listings(listings: DataFrame) -> DataFrame:
     """Typed, filtered, enriched and deduplicated listings of the two cities."""
-    return deduplicate(enrich(typed_listings(listings)))
+    survivors = deduplicate(with_dedup_identity(typed_listings(listings)))
+    return derive(survivors).select(*CLEAN_COLUMNS)
 
 
 def clean_listings_before_dedup(listings: DataFrame) -> DataFrame:
     """The clean table's rows before deduplication, with the identity columns."""
-    return enrich(typed_listings(listings))
+    return derive(with_dedup_identity(typed_listings(listings)))
 
 
 def dated(clean: DataFrame) -> DataFrame:
