@@ -3,13 +3,15 @@
 A view job computes one small aggregate, keeps it for its several writes
 (partitioned view, per-city indices, single-file copy) and skips all writes
 when no row passed the filters. The market-analysis job builds the clean
-listing table once, cuts its lineage with a reliable checkpoint, and derives
+listing table once, writes it as a table in the shared folder, and derives
 every analysis from it with city as a grouping column.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landlens.operators import analysis as A
 from landlens.operators import views as V
 from landlens.operators.clean import clean_listings
-from landlens.session import ensure_checkpoint_dir
+from landlens.session import run_dir
 from landlens.sinks import index_targets, write_per_key, write_result, write_view
 
 VIEW_BUILDERS = {
@@ -48,18 +50,39 @@ class ViewOutputs:
         )
 
 
+WRITE_THREADS = 4
+
+
+def run_concurrently(actions: list[Callable[[], None]], threads: int = WRITE_THREADS) -> None:
+    """Run independent Spark actions from several driver threads.
+
+    Each action is its own Spark job; submitting them together lets the
+    scheduler fill the cluster with the tasks of several small jobs instead
+    of running them one after another. The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for f in [pool.submit(a) for a in actions]:
+            f.result()
+
+
 def publish_view(view: DataFrame, name: str, out: ViewOutputs) -> bool:
     """Write a computed view to all its outputs; False (no writes) when it is empty."""
     view = view.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if view.isEmpty():
             return False
-        write_view(view, out.view_path)
         targets = index_targets(out.index_base, name)
         if out.index_format != "json":
             targets = {c: os.path.basename(t) for c, t in targets.items()}
-        write_per_key(view, "city_norm", targets, fmt=out.index_format, options=out.index_options)
-        write_view(view, out.copy_path, files=1)
+        run_concurrently(
+            [
+                lambda: write_view(view, out.view_path),
+                lambda: write_per_key(
+                    view, "city_norm", targets, fmt=out.index_format, options=out.index_options
+                ),
+                lambda: write_view(view, out.copy_path, files=1),
+            ]
+        )
         return True
     finally:
         view.unpersist()
@@ -106,34 +129,44 @@ def analyse(clean: DataFrame, indicators: DataFrame) -> Analyses:
     )
 
 
-def keep_clean_table(spark: SparkSession, clean: DataFrame) -> DataFrame:
-    """Materialise the clean table once in the shared checkpoint folder.
+def keep_clean_table(spark: SparkSession, clean: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the clean table once as Parquet in the shared folder and read it back.
 
-    A reliable checkpoint (not a local one) survives executor loss and cuts
-    the lineage, so the many analyses read it instead of re-running cleaning
-    and deduplication.
+    The table is computed once (a reliable checkpoint of an unpersisted plan
+    would compute it twice), survives executor loss, cuts the lineage, and
+    lets every analysis read only the columns it needs.
     """
-    ensure_checkpoint_dir(spark)
-    return clean.checkpoint(eager=True)
+    path = path or os.path.join(run_dir(spark, "clean_listings"), "table")
+    clean.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_analyses(res: Analyses, out_dir: str) -> None:
-    """Write every analysis, partitioned by city, under out_dir."""
-
-    def part(df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").partitionBy("city_norm").json(os.path.join(out_dir, name))
-
-    part(res.price_trend, "time_series")
-    res.price_trend.write.mode("overwrite").partitionBy("city_norm").option("header", True).csv(
-        os.path.join(out_dir, "time_series_csv")
+    """Write every analysis, partitioned by city, under out_dir (jobs run concurrently)."""
+
+    def part(df: DataFrame, name: str, fmt: str = "json") -> Callable[[], None]:
+        def write() -> None:
+            w = df.write.mode("overwrite").partitionBy("city_norm")
+            if fmt == "csv":
+                w.option("header", True).csv(os.path.join(out_dir, name))
+            else:
+                w.json(os.path.join(out_dir, name))
+
+        return write
+
+    run_concurrently(
+        [
+            part(res.price_trend, "time_series"),
+            part(res.price_trend, "time_series_csv", fmt="csv"),
+            part(res.momentum, "momentum"),
+            part(res.seasonality, "seasonality"),
+            part(res.hotspots, "hotspots"),
+            part(res.top_hotspots, "top_hotspots"),
+            part(res.market_cycle, "market_cycles"),
+            part(res.correlation, "correlations"),
+            part(res.price_with_indicators, "price_with_indicators"),
+        ]
     )
-    part(res.momentum, "momentum")
-    part(res.seasonality, "seasonality")
-    part(res.hotspots, "hotspots")
-    part(res.top_hotspots, "top_hotspots")
-    part(res.market_cycle, "market_cycles")
-    part(res.correlation, "correlations")
-    part(res.price_with_indicators, "price_with_indicators")
 
 
 def comprehensive_analysis(
@@ -145,7 +178,7 @@ def comprehensive_analysis(
     """
     if listings.isEmpty():
         return None
-    clean = keep_clean_table(spark, clean_listings(listings))
+    clean = keep_clean_table(spark, clean_listings(listings), os.path.join(out_dir, "clean_listings"))
     res = analyse(clean, indicators)
     write_analyses(res, out_dir)
     report = A.summary_report(res.summary).persist(StorageLevel.MEMORY_AND_DISK)
