@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,12 +85,38 @@ def read_landed(
     return df
 
 
-def write_landing_area(df: DataFrame, base: str) -> None:
-    """Write listing records into a landing area partitioned by the UTC day landed."""
+def read_landed_dated_folders(spark: SparkSession, base: str, from_date: str, to_date: str) -> DataFrame:
+    """Listing records of a landing area laid out as base/YYYY/MM/DD/*.jsonl.
+
+    Bare date folders carry no partition column, so only the folders of the
+    requested days are handed to the reader.
+    """
+    start, end = dt.date.fromisoformat(from_date), dt.date.fromisoformat(to_date)
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    paths = [os.path.join(base, f"{d.year:04d}", f"{d.month:02d}", f"{d.day:02d}") for d in days]
+    reader = spark.read.schema(LANDED_LISTING_SCHEMA).option("recursiveFileLookup", True)
+    reader = reader.option("ignoreMissingFiles", True)
+    existing = [p for p in paths if not _is_local(p) or os.path.isdir(p)]
+    if not existing:
+        return spark.createDataFrame([], LANDED_LISTING_SCHEMA)
+    return reader.json(existing)
+
+
+def _is_local(path: str) -> bool:
+    return "://" not in path or path.startswith("file:")
+
+
+def write_landing_area(df: DataFrame, base: str, max_records_per_file: int = 1_000_000) -> None:
+    """Write listing records into a landing area partitioned by the UTC day landed.
+
+    Rows are not shuffled by day: each task writes its own file per day it
+    holds, so a day with a very large share of the rows is spread over all
+    tasks instead of one.
+    """
     (
         df.withColumn("landing_date", utc_date("landed_at"))
-        .repartition("landing_date")
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("landing_date")
         .json(base)
     )

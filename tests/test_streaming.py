@@ -143,3 +143,16 @@ def test_late_audit_reports_what_the_counts_drop(spark):
     run(S.start_late_message_audit(spark, stream, write_batch, os.path.join(base, "ck"), available_now=True))
     got = sorted((r.city_norm, r.window_start.minute, r.late_messages) for r in spark.read.parquet(out).collect())
     assert got == [("HaNoi", 0, 1), ("HoChiMinh", 0, 1)]
+
+
+def test_dated_folder_landing_area_reads_only_the_range(spark):
+    from landlens.sources.tables import read_landed_dated_folders
+
+    base = tempfile.mkdtemp(prefix="dated-")
+    for day, street in [("2024/01/31", "a"), ("2024/02/01", "b"), ("2024/02/03", "c")]:
+        folder = os.path.join(base, day)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "data_1.jsonl"), "w", encoding="utf-8") as f:
+            f.write(json.dumps({"duong_pho": street, "gia_ban": "5"}) + "\n\n")
+    got = sorted(r.duong_pho for r in read_landed_dated_folders(spark, base, "2024-02-01", "2024-02-05").collect())
+    assert got == ["b", "c"]
