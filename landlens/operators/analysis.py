@@ -308,16 +308,20 @@ def market_cycle(clean: DataFrame, require_full_frame: bool = False) -> DataFram
     )
 
 
-def price_with_indicators(clean: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Monthly mean price per city next to the indicators of the same month.
+def _indicator_pairs(clean: DataFrame, indicators: DataFrame) -> DataFrame:
+    """City months joined with the indicator rows of the same month (unordered).
 
     Both sides are monthly aggregates; the planner (and AQE at run time)
     chooses a broadcast when the measured size allows it.
     """
     ind = indicator_months(indicators).drop("year_month").withColumnRenamed("month", "month_date")
+    return city_monthly(clean).join(ind, "month_date", "inner")
+
+
+def price_with_indicators(clean: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Monthly mean price per city next to the indicators of the same month."""
     return (
-        city_monthly(clean)
-        .join(ind, "month_date", "inner")
+        _indicator_pairs(clean, indicators)
         .orderBy("city_norm", "month_date")
         .select("city_norm", "year_month", "avg_price_m2", *INDICATOR_FACTORS)
     )
@@ -330,7 +334,7 @@ def indicator_correlation(clean: DataFrame, indicators: DataFrame) -> DataFrame:
     aggregation. Undefined correlations (fewer than 2 pairs, a constant side)
     are 0.0; a city with fewer than 2 month pairs gives no rows.
     """
-    pairs = price_with_indicators(clean, indicators)
+    pairs = _indicator_pairs(clean, indicators)
     stack = "stack({n}, {args}) as (factor, value)".format(
         n=len(INDICATOR_FACTORS),
         args=", ".join(f"'{f}', `{f}`" for f in INDICATOR_FACTORS),
