@@ -156,3 +156,15 @@ def test_dated_folder_landing_area_reads_only_the_range(spark):
             f.write(json.dumps({"duong_pho": street, "gia_ban": "5"}) + "\n\n")
     got = sorted(r.duong_pho for r in read_landed_dated_folders(spark, base, "2024-02-01", "2024-02-05").collect())
     assert got == ["b", "c"]
+
+
+def test_stream_starters_run_on_message_files(spark, tables_small):
+    from landlens.streaming.jobs import Endpoint, start_quarantine
+
+    base = tempfile.mkdtemp(prefix="starters-")
+    source = Endpoint("parquet", path=os.path.join(tables_small, "listing_messages.parquet"))
+    sink = Endpoint("parquet", path=os.path.join(base, "q"))
+    start_quarantine(spark, source, sink, os.path.join(base, "ck"), available_now=True).awaitTermination()
+    got = spark.read.parquet(os.path.join(base, "q"))
+    expected = message_validation(spark.read.parquet(os.path.join(tables_small, "listing_messages.parquet")))
+    assert got.count() == expected.count() > 0
