@@ -204,12 +204,16 @@ HOTSPOT_COLUMNS = [
 
 
 def district_hotspots(clean: DataFrame, threshold_pct: float = HOTSPOT_GROWTH_PCT) -> DataFrame:
-    """Growth per district from its earliest to its latest recorded month.
+    """Growth per district from its earliest to its latest recorded month."""
+    return hotspots_from_panel(district_panel(clean), threshold_pct)
 
-    One grouped aggregation with min_by / max_by over the district panel
-    replaces two ranking windows and a self-join.
+
+def hotspots_from_panel(panel: DataFrame, threshold_pct: float = HOTSPOT_GROWTH_PCT) -> DataFrame:
+    """Hotspots from a district-month panel (avg_price_m2, listing_count per month_date).
+
+    One grouped aggregation with min_by / max_by replaces two ranking windows
+    and a self-join.
     """
-    panel = district_panel(clean)
     month_row = F.struct("avg_price_m2", "month_date", "listing_count")
     per_district = panel.groupBy("city_norm", "quan_huyen_clean").agg(
         F.max_by(month_row, "month_date").alias("_latest"),
@@ -264,7 +268,11 @@ def market_cycle(clean: DataFrame, require_full_frame: bool = False) -> DataFram
     Cities with fewer than 12 recorded months give no rows. With
     require_full_frame, only months whose 12-month frame holds 12 months stay.
     """
-    monthly = city_monthly(clean)
+    return cycle_from_monthly(city_monthly(clean), require_full_frame)
+
+
+def cycle_from_monthly(monthly: DataFrame, require_full_frame: bool = False) -> DataFrame:
+    """Market cycle from a city-month series (avg_price_m2, year_month per month_date)."""
     city = Window.partitionBy("city_norm")
     order = city.orderBy("month_date")
 

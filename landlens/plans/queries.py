@@ -151,7 +151,8 @@ def indicator_months_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = _clean(spark, tables_dir)
+    """Market summary; the clean table feeds three parts, so it is built once and kept."""
+    clean = B.keep_clean_table(spark, _clean(spark, tables_dir))
     return A.market_summary(clean, A.district_hotspots(clean), A.market_cycle(clean))
 
 
