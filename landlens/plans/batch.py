@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landlens.operators import analysis as A
 from landlens.operators import views as V
@@ -78,7 +79,7 @@ def publish_view(view: DataFrame, name: str, out: ViewOutputs) -> bool:
             [
                 lambda: write_view(view, out.view_path),
                 lambda: write_per_key(
-                    view, "city_norm", targets, fmt=out.index_format, options=out.index_options
+                    view, "city_norm", targets, fmt=out.index_format, options=out.index_options, files=1
                 ),
                 lambda: write_view(view, out.copy_path, files=1),
             ]
@@ -141,12 +142,21 @@ def keep_clean_table(spark: SparkSession, clean: DataFrame, path: str | None = N
     return spark.read.parquet(path)
 
 
+def _label_month(col: str) -> F.Column:
+    return F.try_to_date(F.concat(F.col(col), F.lit("-1")), "yyyy-M-d")
+
+
 def write_analyses(res: Analyses, out_dir: str) -> None:
-    """Write every analysis, partitioned by city, under out_dir (jobs run concurrently)."""
+    """Write every analysis, partitioned by city, under out_dir (jobs run concurrently).
+
+    The results are small aggregates (cities x districts x months), so each
+    city's rows are written as one file, sorted in the analysis's order.
+    """
 
-    def part(df: DataFrame, name: str, fmt: str = "json") -> Callable[[], None]:
+    def part(df: DataFrame, name: str, order: list, fmt: str = "json") -> Callable[[], None]:
         def write() -> None:
-            w = df.write.mode("overwrite").partitionBy("city_norm")
+            rows = df.repartition("city_norm").sortWithinPartitions(*order)
+            w = rows.write.mode("overwrite").partitionBy("city_norm")
             if fmt == "csv":
                 w.option("header", True).csv(os.path.join(out_dir, name))
             else:
@@ -154,17 +164,19 @@ def write_analyses(res: Analyses, out_dir: str) -> None:
 
         return write
 
+    by_month = [_label_month("year_month")]
+    by_growth = [F.desc_nulls_last("growth_pct")]
     run_concurrently(
         [
-            part(res.price_trend, "time_series"),
-            part(res.price_trend, "time_series_csv", fmt="csv"),
-            part(res.momentum, "momentum"),
-            part(res.seasonality, "seasonality"),
-            part(res.hotspots, "hotspots"),
-            part(res.top_hotspots, "top_hotspots"),
-            part(res.market_cycle, "market_cycles"),
-            part(res.correlation, "correlations"),
-            part(res.price_with_indicators, "price_with_indicators"),
+            part(res.price_trend, "time_series", by_month),
+            part(res.price_trend, "time_series_csv", by_month, fmt="csv"),
+            part(res.momentum, "momentum", [F.desc("momentum_3m_pct")]),
+            part(res.seasonality, "seasonality", ["month"]),
+            part(res.hotspots, "hotspots", by_growth),
+            part(res.top_hotspots, "top_hotspots", by_growth),
+            part(res.market_cycle, "market_cycles", by_month),
+            part(res.correlation, "correlations", ["factor"]),
+            part(res.price_with_indicators, "price_with_indicators", by_month),
         ]
     )
 
