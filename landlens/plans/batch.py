@@ -24,6 +24,14 @@ from landlens.operators.clean import clean_listings
 from landlens.session import run_dir
 from landlens.sinks import index_targets, write_per_key, write_result, write_view
 
+# Row order inside each published file of a view (after the city).
+VIEW_ORDERS = {
+    "month_avg_price": ["month"],
+    "month_median_price": ["month"],
+    "district_avg_price": [F.desc("gia_tb_m2_trieu")],
+    "district_listing_count": [F.desc("so_luong_tin")],
+}
+
 VIEW_BUILDERS = {
     "month_avg_price": V.month_avg_price,
     "month_median_price": V.month_median_price,
@@ -75,13 +83,15 @@ def publish_view(view: DataFrame, name: str, out: ViewOutputs) -> bool:
         targets = index_targets(out.index_base, name)
         if out.index_format != "json":
             targets = {c: os.path.basename(t) for c, t in targets.items()}
+        order = VIEW_ORDERS.get(name)
         run_concurrently(
             [
-                lambda: write_view(view, out.view_path),
+                lambda: write_view(view, out.view_path, order=order),
                 lambda: write_per_key(
-                    view, "city_norm", targets, fmt=out.index_format, options=out.index_options, files=1
+                    view, "city_norm", targets, fmt=out.index_format, options=out.index_options,
+                    files=1, order=order,
                 ),
-                lambda: write_view(view, out.copy_path, files=1),
+                lambda: write_view(view, out.copy_path, files=1, order=order),
             ]
         )
         return True
