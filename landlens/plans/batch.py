@@ -24,14 +24,18 @@ from landlens.operators.clean import clean_listings
 from landlens.session import run_dir
 from landlens.sinks import index_targets, write_per_key, write_result, write_view
 
-# Row order inside each published file of a view (after the city).
+# Row order inside each published file of a view (after the city): column, descending.
 VIEW_ORDERS = {
-    "month_avg_price": ["month"],
-    "month_median_price": ["month"],
-    "district_avg_price": [F.desc("gia_tb_m2_trieu")],
-    "district_listing_count": [F.desc("so_luong_tin")],
+    "month_avg_price": [("month", False)],
+    "month_median_price": [("month", False)],
+    "district_avg_price": [("gia_tb_m2_trieu", True)],
+    "district_listing_count": [("so_luong_tin", True)],
 }
 
+
+def _order_columns(name: str) -> list:
+    return [F.desc(c) if desc else F.asc(c) for c, desc in VIEW_ORDERS.get(name, [])]
+
 VIEW_BUILDERS = {
     "month_avg_price": V.month_avg_price,
     "month_median_price": V.month_median_price,
@@ -83,7 +87,7 @@ def publish_view(view: DataFrame, name: str, out: ViewOutputs) -> bool:
         targets = index_targets(out.index_base, name)
         if out.index_format != "json":
             targets = {c: os.path.basename(t) for c, t in targets.items()}
-        order = VIEW_ORDERS.get(name)
+        order = _order_columns(name)
         run_concurrently(
             [
                 lambda: write_view(view, out.view_path, order=order),
