@@ -116,23 +116,27 @@ def exact_duplicate_listings(listings: DataFrame) -> DataFrame:
 
 
 def relisted_listings(listings: DataFrame) -> DataFrame:
-    """Groups of rows the clean table merges into one property (2+ postings)."""
+    """Groups of rows the clean table merges into one property (2+ postings).
+
+    Two aggregations keep the distinct date count exact without expanding
+    rows: per (identity, date) first, then per identity.
+    """
     rows = clean_listings_before_dedup(listings)
-    first = F.min("ngay_dang_parsed")
-    last = F.max("ngay_dang_parsed")
+    identity = [
+        F.col("city_norm"),
+        F.col("dedup_street").alias("street"),
+        F.col("dedup_district").alias("district"),
+        F.col("dedup_area").alias("area_whole"),
+        F.col("gia_ban"),
+    ]
+    per_date = rows.groupBy(*identity, "ngay_dang_parsed").agg(F.count(F.lit(1)).alias("_rows"))
     return (
-        rows.groupBy(
-            F.col("city_norm"),
-            F.col("dedup_street").alias("street"),
-            F.col("dedup_district").alias("district"),
-            F.col("dedup_area").alias("area_whole"),
-            F.col("gia_ban"),
-        )
+        per_date.groupBy("city_norm", "street", "district", "area_whole", "gia_ban")
         .agg(
-            F.count(F.lit(1)).alias("postings"),
-            F.count_distinct("ngay_dang_parsed").alias("distinct_dates"),
-            first.alias("first_date"),
-            last.alias("last_date"),
+            F.sum("_rows").cast("bigint").alias("postings"),
+            F.count("ngay_dang_parsed").alias("distinct_dates"),
+            F.min("ngay_dang_parsed").alias("first_date"),
+            F.max("ngay_dang_parsed").alias("last_date"),
         )
         .filter(F.col("postings") >= 2)
         .withColumn("span_days", F.datediff("last_date", "first_date"))
@@ -164,15 +168,21 @@ def late_landed_listings(listings: DataFrame, lag_days: int = 30) -> DataFrame:
 
 
 def city_coverage(clean: DataFrame) -> DataFrame:
-    """Per city: records, districts, month span, missing months, cycle readiness."""
-    m = F.trunc("ngay_dang_parsed", "month")
-    per_city = clean.groupBy("city_norm").agg(
-        F.count(F.lit(1)).alias("records"),
+    """Per city: records, districts, month span, missing months, cycle readiness.
+
+    The clean table is first reduced to one row per (city, district, month);
+    the distinct counts then run over that small table.
+    """
+    cells = clean.groupBy(
+        "city_norm", "quan_huyen_clean", F.trunc("ngay_dang_parsed", "month").alias("m")
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    per_city = cells.groupBy("city_norm").agg(
+        F.sum("_rows").cast("bigint").alias("records"),
         F.count_distinct("quan_huyen_clean").alias("districts"),
-        F.count_if(F.col("ngay_dang_parsed").isNull()).alias("undated"),
-        F.min(m).alias("_first"),
-        F.max(m).alias("_last"),
-        F.count_distinct(m).alias("months_with_data"),
+        F.sum(F.when(F.col("m").isNull(), F.col("_rows")).otherwise(0)).cast("bigint").alias("undated"),
+        F.min("m").alias("_first"),
+        F.max("m").alias("_last"),
+        F.count_distinct("m").alias("months_with_data"),
     )
     span = F.months_between("_last", "_first").cast("bigint") + 1
     return per_city.select(

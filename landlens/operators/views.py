@@ -95,20 +95,24 @@ def price_outliers(listings: DataFrame, column: str = "gia_ban", bound: float =
 def month_listing_volume(listings: DataFrame) -> DataFrame:
     """Rows, priced rows and distinct raw districts per city and posting month.
 
-    Undated rows form the month null. The distinct count is exact: it runs as
-    a two-level aggregation (city, month, district) then (city, month), which
-    Spark plans with partial aggregation on both levels.
+    Undated rows form the month null. The distinct count is exact and runs
+    as two aggregations: per (city, month, district) first, which combines
+    map-side and shrinks the data to one row per district and month, then
+    per (city, month) over that small table.
     """
     rows = with_city(listings).select(
         "city_norm",
         month_label(parse_post_date("ngay_dang")).alias("month"),
-        (as_double("gia_ban") > 0).alias("_priced"),
+        F.coalesce(as_double("gia_ban") > 0, F.lit(False)).alias("_priced"),
         F.when(not_blank("quan_huyen"), F.col("quan_huyen")).alias("_district"),
     )
-    return rows.groupBy("city_norm", "month").agg(
-        F.count(F.lit(1)).alias("listing_count"),
-        F.count_if(F.coalesce(F.col("_priced"), F.lit(False))).alias("priced_count"),
-        F.count_distinct("_district").alias("distinct_districts"),
+    cells = rows.groupBy("city_norm", "month", "_district").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if("_priced").alias("_priced_rows")
+    )
+    return cells.groupBy("city_norm", "month").agg(
+        F.sum("_rows").cast("bigint").alias("listing_count"),
+        F.sum("_priced_rows").cast("bigint").alias("priced_count"),
+        F.count("_district").alias("distinct_districts"),
     )
 
 

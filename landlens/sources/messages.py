@@ -68,15 +68,27 @@ def parse_listing_messages(messages: DataFrame) -> DataFrame:
 
 
 def resent_messages(messages: DataFrame) -> DataFrame:
-    """Values carried by two or more messages, with their spread in time."""
-    return (
+    """Values carried by two or more messages, with their spread in time.
+
+    Per (value, partition) first, then per value: the distinct partition
+    count stays exact and each level combines map-side.
+    """
+    per_partition = (
         messages.filter(F.col("value").isNotNull())
-        .groupBy("value")
+        .groupBy("value", "partition")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min("timestamp").alias("_first"),
+            F.max("timestamp").alias("_last"),
+        )
+    )
+    return (
+        per_partition.groupBy("value")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("partition").alias("partitions"),
-            F.min("timestamp").alias("first_time"),
-            F.max("timestamp").alias("last_time"),
+            F.sum("_n").cast("bigint").alias("copies"),
+            F.count("partition").alias("partitions"),
+            F.min("_first").alias("first_time"),
+            F.max("_last").alias("last_time"),
         )
         .filter(F.col("copies") >= 2)
         .withColumn(
