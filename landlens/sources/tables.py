@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from landlens.functions.listing import month_from_label, utc_date
 from landlens.schema import (
@@ -71,13 +73,24 @@ def read_landed(
     """Listing records of a landing area laid out as base/landing_date=YYYY-MM-DD/.
 
     The date filter is on the partition column, so only the folders of the
-    requested days are listed and read (partition pruning).
+    requested days are read (partition pruning). With both ends given, the
+    reader is handed a pattern naming just those day folders, so a landing
+    area holding years of days is not listed in full for a short range.
     """
-    df = (
-        spark.read.schema(LANDED_LISTING_SCHEMA)
-        .option("basePath", base)
-        .json(base)
-    )
+    reader = spark.read.schema(LANDED_LISTING_SCHEMA).option("basePath", base)
+    path = base
+    if from_date is not None and to_date is not None:
+        start, end = dt.date.fromisoformat(from_date), dt.date.fromisoformat(to_date)
+        if end < start:
+            return _empty_landed(spark)
+        days = ",".join(str(start + dt.timedelta(days=i)) for i in range((end - start).days + 1))
+        path = os.path.join(base, f"landing_date={{{days}}}")
+    try:
+        df = reader.json(path)
+    except AnalysisException as e:
+        if path == base or e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return _empty_landed(spark)
     if from_date is not None:
         df = df.filter(F.col("landing_date") >= F.lit(from_date).cast("date"))
     if to_date is not None:
@@ -85,6 +98,11 @@ def read_landed(
     return df
 
 
+def _empty_landed(spark: SparkSession) -> DataFrame:
+    schema = StructType([*LANDED_LISTING_SCHEMA.fields, StructField("landing_date", DateType())])
+    return spark.createDataFrame([], schema)
+
+
 def read_landed_dated_folders(spark: SparkSession, base: str, from_date: str, to_date: str) -> DataFrame:
     """Listing records of a landing area laid out as base/YYYY/MM/DD/*.jsonl.
 
@@ -109,12 +127,19 @@ def _is_local(path: str) -> bool:
 def write_landing_area(df: DataFrame, base: str, max_records_per_file: int = 1_000_000) -> None:
     """Write listing records into a landing area partitioned by the UTC day landed.
 
-    Rows are not shuffled by day: each task writes its own file per day it
-    holds, so a day with a very large share of the rows is spread over all
-    tasks instead of one.
+    Rows are range-partitioned on (day, landing time, row hash) before the
+    write, so each task holds a contiguous run of days and the area gets about
+    one file per task plus one per day, not one per task and day (records that
+    arrive out of order would otherwise put a small file of every day in every
+    task). The landing time and the row hash split a day holding a large share
+    of the rows over several tasks; the hash is of the row itself, so a retried
+    task sends every row to the same place.
     """
+    day = utc_date("landed_at")
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     (
-        df.withColumn("landing_date", utc_date("landed_at"))
+        df.withColumn("landing_date", day)
+        .repartitionByRange("landing_date", "landed_at", row_hash)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("landing_date")
