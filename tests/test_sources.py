@@ -49,6 +49,10 @@ def test_landing_round_trip_keeps_every_row_and_reads_only_the_range(spark):
         "landing_date=2024-02-29",
         "landing_date=2024-03-01",
     ]
+    # each task covers a run of days, so files stay near tasks + days, not tasks x days
+    files = glob.glob(os.path.join(base, "landing_date=*", "*.json"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(files) <= len(days) + tasks
 
 
 def test_landing_range_without_days_is_empty_with_the_same_columns(spark):
