@@ -106,22 +106,22 @@ def _empty_landed(spark: SparkSession) -> DataFrame:
 def read_landed_dated_folders(spark: SparkSession, base: str, from_date: str, to_date: str) -> DataFrame:
     """Listing records of a landing area laid out as base/YYYY/MM/DD/*.jsonl.
 
-    Bare date folders carry no partition column, so only the folders of the
-    requested days are handed to the reader.
+    Bare date folders carry no partition column, so the reader is handed one
+    pattern naming only the folders of the requested days; days with no
+    folder are skipped, on local disk and on cluster file systems alike.
     """
     start, end = dt.date.fromisoformat(from_date), dt.date.fromisoformat(to_date)
+    if end < start:
+        return spark.createDataFrame([], LANDED_LISTING_SCHEMA)
     days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    paths = [os.path.join(base, f"{d.year:04d}", f"{d.month:02d}", f"{d.day:02d}") for d in days]
+    folders = ",".join(f"{d.year:04d}/{d.month:02d}/{d.day:02d}" for d in days)
     reader = spark.read.schema(LANDED_LISTING_SCHEMA).option("recursiveFileLookup", True)
-    reader = reader.option("ignoreMissingFiles", True)
-    existing = [p for p in paths if not _is_local(p) or os.path.isdir(p)]
-    if not existing:
+    try:
+        return reader.json(os.path.join(base, f"{{{folders}}}"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LANDED_LISTING_SCHEMA)
-    return reader.json(existing)
-
-
-def _is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
 
 
 def write_landing_area(df: DataFrame, base: str, max_records_per_file: int = 1_000_000) -> None:

@@ -156,6 +156,8 @@ def test_dated_folder_landing_area_reads_only_the_range(spark):
             f.write(json.dumps({"duong_pho": street, "gia_ban": "5"}) + "\n\n")
     got = sorted(r.duong_pho for r in read_landed_dated_folders(spark, base, "2024-02-01", "2024-02-05").collect())
     assert got == ["b", "c"]
+    assert read_landed_dated_folders(spark, base, "2024-03-01", "2024-03-31").count() == 0
+    assert read_landed_dated_folders(spark, base, "2024-02-05", "2024-02-01").count() == 0
 
 
 def test_stream_starters_run_on_message_files(spark, tables_small):
