@@ -63,7 +63,7 @@ class ViewOutputs:
         )
 
 
-WRITE_THREADS = 4
+WRITE_THREADS = 8
 
 
 def run_concurrently(actions: list[Callable[[], None]], threads: int = WRITE_THREADS) -> None:
