@@ -36,7 +36,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind; n_chars follows the new text."""
     found = pii.with_candidates(docs)
-    classifier = pii.train(saved(found.select("uncertain").filter(F.size("uncertain") > 0), "uncertain"))
+    # Both columns are kept: alone, the second would work out the first anew for every candidate.
+    classifier = pii.train(saved(found.select("certain", "uncertain"), "candidates"))
     spans = pii.spans_of(classifier, F.col("certain"), F.col("uncertain"))
     masked = found.withColumn("spans", spans).withColumn("text", replaced(F.col("text"), F.col("spans")))
     if "n_chars" in docs.columns:

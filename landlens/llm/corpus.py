@@ -28,8 +28,14 @@ _WORD_BYTE = np.zeros(256, dtype=bool)
 _WORD_BYTE[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of a few MB: texts can be long, and a batch is held several times."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One named Parquet table of a folder of tables."""
+    _bound_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -39,6 +45,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage, so that a lost executor costs no earlier stage.
     """
     spark = df.sparkSession
+    _bound_batches(spark)
     path = os.path.join(run_dir(spark, name), "rows")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -34,7 +34,7 @@ STEPS = (36, 84, 252)
 #: A pair is dropped when it reaches the threshold with less than this probability.
 TOLERANCE = 1e-6
 #: Texts in a block.
-BLOCK = 256
+BLOCK = 128
 
 _rng = np.random.default_rng(20240607)
 _FACTORS = _rng.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Distinct words a task keeps before it starts a new table.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 100_000
 
 _CHUNK = re.compile(" [ ]*[^ ]*")
 
@@ -84,10 +84,7 @@ def encode(model: bytes, text: str | Column = "text") -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = WordTable(model)
         for texts in batches:
-            out: list[np.ndarray] = []
-            for k in range(0, len(texts), 500):
-                out += table.encode(texts.iloc[k : k + 500].fillna("").tolist())
-            yield pd.Series(out, dtype=object)
+            yield pd.Series(table.encode(texts.fillna("").tolist()), dtype=object)
 
     return ids(F.col(text) if isinstance(text, str) else text)
 

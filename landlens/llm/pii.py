@@ -30,9 +30,9 @@ KINDS = ("email", "ip", "card", "phone")
 
 #: Candidates without a certain form: numbers in groups, account numbers, two capitalised words.
 CANDIDATE = (
-    r"(?<![0-9A-Za-z+./-])[0-9]{2,4}+(?:[\x20./-][0-9]{2,4}+){2,5}+(?![0-9A-Za-z])"
+    r"(?=[0-9\p{Lu}])(?:(?<![0-9A-Za-z+./-])[0-9]{2,4}+(?:[\x20./-][0-9]{2,4}+){2,5}+(?![0-9A-Za-z])"
     r"|(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?![0-9A-Za-z])"
-    r"|(?<![\p{L}])\p{Lu}\p{Ll}++\x20\p{Lu}\p{Ll}++(?![\p{L}])"
+    r"|(?<![\p{L}])\p{Lu}\p{Ll}++\x20\p{Lu}\p{Ll}++(?![\p{L}]))"
 )
 GIVEN_NAMES = (
     "Alice Anna Anne Carlos Carmen Christine David Elena Emma Francois Hans Ivan James Jean John José Juan Julia Karl "
@@ -77,10 +77,10 @@ def certain_spans(text: Column) -> Column:
 
     return F.array_sort(
         F.concat(
-            labelled(matches(text, EMAIL), "email", 0),
+            labelled(matches(text, EMAIL, "@"), "email", 0),
             labelled(matches(text, IP), "ip", 1, _byte_parts),
             labelled(matches(text, CARD), "card", 2, lambda t: F.when(length(14, 19)(t), _luhn(t)).otherwise(False)),
-            labelled(matches(text, PHONE), "phone", 3, length(10, 15)),
+            labelled(matches(text, PHONE, "+"), "phone", 3, length(10, 15)),
         )
     )
 

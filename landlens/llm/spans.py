@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 SPAN = "array<struct<start: int, end: int, text: string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str, holds: str | None = None) -> Column:
     """All matches of a pattern, leftmost first and without overlap, as an array of spans.
 
     The pattern must not match the empty string. What stands between the
     matches gives their places: cutting the text at the same pattern yields one
-    more gap than there are matches. Null texts have none.
+    more gap than there are matches. Null texts have none. `holds` names a piece
+    of text that every match contains: texts without it are passed over quickly.
     """
+    worth = F.regexp_like(text, F.lit(pattern)) if holds is None else F.contains(text, F.lit(holds))
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit"))
     none = F.array().cast(SPAN)
@@ -33,7 +35,7 @@ def matches(text: Column, pattern: str) -> Column:
 
     begin = F.struct(F.lit(0).alias("at"), none.alias("out"))
     placed = F.aggregate(pairs, begin, add, lambda state: state["out"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(none)
+    return F.when(worth, placed).otherwise(none)
 
 
 def labelled(spans: Column, kind: str, order: int, keep: Callable[[Column], Column] | None = None) -> Column:
