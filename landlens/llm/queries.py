@@ -15,6 +15,7 @@ from landlens.llm import (
     pieces,
     pii,
     quality,
+    repeats,
     secret_scan,
     toxicity,
 )
@@ -107,6 +108,19 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one holds."""
+    found = repeats.without_repeats(table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return found.select(
+        "doc_id",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 nearest other vectors of every vector whose id is divisible by 50."""
     vectors = table(spark, tables_dir, "embeddings")
