@@ -13,6 +13,7 @@ from landlens.session import run_dir
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CHUNK = 1 << 16
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -42,12 +43,18 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def saved(df: DataFrame, name: str) -> DataFrame:
     """The rows of `df`, written below the shared checkpoint folder and read back.
 
-    This cuts the lineage, so that a lost executor costs no earlier stage.
+    This cuts the lineage, so that a lost executor costs no earlier stage, and
+    frees what the rows took on the way: their shuffle files go with the write.
     """
     spark = df.sparkSession
     _bound_batches(spark)
     path = os.path.join(run_dir(spark, name), "rows")
-    df.write.parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.select("*").write.parquet(path)  # the setting counts where a DataFrame is made
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -69,6 +76,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of some runs of bytes, which depends on the bytes alone, not on where they stand."""
+    # Powers of an odd base, so that a sum over a run can be shifted back to position 0.
+    short = len(data) <= _CHUNK
+    up = _UP[: len(data)] if short else _powers(_BASE, len(data))
+    down = _DOWN if short else _powers(_INVERSE, len(data))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data + np.uint64(1)) * up, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word of a text, in order, without regard to case.
 
@@ -82,13 +100,7 @@ def word_hashes(text: str) -> np.ndarray:
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
-    # Powers of an odd base, so that a sum over a word can be shifted back to position 0.
-    short = len(data) <= _CHUNK
-    up = _UP[: len(data)] if short else _powers(_BASE, len(data))
-    down = _DOWN if short else _powers(_INVERSE, len(data))
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data + np.uint64(1)) * up, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return run_hashes(data, starts, ends)
 
 
 def shingles(text: str, width: int = 5) -> np.ndarray:

@@ -13,7 +13,6 @@ neither a byte to the right nor one to the left extends, with all its places.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landlens.llm.corpus import mix, saved
+from landlens.llm.corpus import run_hashes, saved
 
 #: Bytes of the shortest repeat.
 LEAST = 50
@@ -31,16 +30,18 @@ ANCHOR = 20
 GROUP = 5_000
 
 
-def pieces(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of the anchor, start and end of each piece of a text; shorter texts than a repeat have none."""
-    if len(data) < LEAST:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    n = len(data) - ANCHOR + 1
-    words = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
-    low = mix(words[:n] + np.uint64(1))
-    for k in (8, ANCHOR - 8):
-        low = mix(low ^ words[k : k + n])
-    grams, at = low, np.arange(n)
+def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of the anchor, hash of the bytes, start and end of each piece; a text shorter than a repeat has none."""
+    if len(text) < LEAST:
+        return (np.zeros(0, dtype=np.int64),) * 4
+    n = len(text) - ANCHOR + 1
+    words = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
+    low = words[:n] * np.uint64(0x9E3779B97F4A7C15) + words[8 : n + 8] * np.uint64(0xC2B2AE3D27D4EB4F)
+    low ^= low >> np.uint64(32)
+    low = (low + words[ANCHOR - 8 : n + ANCHOR - 8]) * np.uint64(0xBF58476D1CE4E5B9)
+    low ^= low >> np.uint64(32)
+    low *= np.uint64(0x94D049BB133111EB)
+    grams, at = low, np.arange(n, dtype=np.int32)
     # The leftmost smallest hash of each 50-byte string, from ever longer runs of anchors.
     width, span = LEAST - ANCHOR + 1, 1
     while span < width:
@@ -50,29 +51,30 @@ def pieces(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         span += step
     starts = np.concatenate([[0], np.flatnonzero(at[1:] != at[:-1]) + 1])
     ends = np.concatenate([starts[1:], [len(at)]]) + LEAST - 1
-    return grams[at[starts]].view(np.int64), starts, ends
+    parts = run_hashes(np.frombuffer(text, dtype=np.uint8), starts, ends)
+    return grams[at[starts]].view(np.int64), parts.view(np.int64), starts, ends
 
 
 def maximal_repeats(texts: list[bytes], least: int = LEAST) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each maximal repeat of at least `least` bytes: its length, and the texts and starts of all its places."""
-    sizes = np.array([len(t) + 1 for t in texts])
-    number = np.repeat(np.arange(len(texts)), sizes)
-    begins = np.cumsum(sizes) - sizes
-    data = np.frombuffer(b"\0".join(texts) + b"\0", dtype=np.uint8).astype(np.int64)
-    data[begins + sizes - 1] = 256 + np.arange(len(texts))  # every text ends in a sign of its own
-    ranks, n = [data], len(data)
-    while len(ranks) == 1 or ranks[-1].max() < n - 1:
-        last, step = ranks[-1], 1 << (len(ranks) - 1)
-        after = np.concatenate([last[step:] + 1, np.zeros(min(step, n), dtype=np.int64)])[:n]
-        ranks.append(np.unique(last * (last.max() + 2) + after, return_inverse=True)[1])
-    order = np.argsort(ranks[-1])
-    common = np.zeros(n - 1, dtype=np.int64)
-    for k in range(len(ranks) - 1, -1, -1):
-        a, b = order[:-1] + common, order[1:] + common
-        inside = np.maximum(a, b) < n
-        equal = inside & (ranks[k][np.minimum(a, n - 1)] == ranks[k][np.minimum(b, n - 1)])
-        common += equal.astype(np.int64) << k
-    before = np.where(order > 0, data[order - 1], 256 + len(texts)).tolist()
+    """Each maximal repeat of at least `least` bytes: its length, and the texts and starts of all its places.
+
+    The suffixes are compared as they are, so the texts should be short.
+    """
+    sizes = np.array([len(t) for t in texts])
+    width, n = int(sizes.max()), np.maximum(sizes - least + 1, 0)
+    number = np.repeat(np.arange(len(texts)), n)
+    starts = np.arange(len(number)) - np.repeat(np.cumsum(n) - n, n)
+    padded = b"".join(t.ljust(2 * width, b"\xff") for t in texts)
+    places = number * 2 * width + starts
+    suffixes = np.ndarray((len(padded) - width + 1,), f"S{width}", padded, strides=(1,))[places]
+    order = np.argsort(suffixes)
+    letters = suffixes[order].view(np.uint8).reshape(-1, width)
+    before = np.where(starts > 0, np.frombuffer(padded, dtype=np.uint8)[places - 1], 256 + number)[order].tolist()
+    number, starts = number[order], starts[order]
+    left = sizes[number] - starts
+    differ = letters[1:] != letters[:-1]
+    common = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
+    common = np.minimum(common, np.minimum(left[1:], left[:-1]))
     deep = np.concatenate([[False], common >= least, [False]])
     edges = np.flatnonzero(deep[1:] != deep[:-1])
     depths = common.tolist()
@@ -85,8 +87,7 @@ def maximal_repeats(texts: list[bytes], least: int = LEAST) -> Iterator[tuple[in
                 length, begin, other = stack.pop()
                 left = left if left == other else -1
                 if left == -1:
-                    places = order[begin : k + 1]
-                    yield length, number[places], places - begins[number[places]]
+                    yield length, number[begin : k + 1], starts[begin : k + 1]
             if stack and stack[-1][0] == depth:
                 _, begin, other = stack.pop()
                 left = left if left == other else -1
@@ -101,7 +102,8 @@ def _covered(rows: pd.DataFrame) -> pd.DataFrame:
         later = firsts[texts] > firsts[texts].min()
         found.append((texts[later], starts[later], starts[later] + length))
     texts, starts, ends = (np.concatenate(x) for x in zip(*found, strict=True))
-    return pd.DataFrame({"key": rows["key"].to_numpy()[texts], "start": starts, "end": ends})
+    names = rows[["gram", "part"]].iloc[texts].reset_index(drop=True)
+    return names.assign(start=starts, end=ends)
 
 
 def _by_anchor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,10 +119,6 @@ def _by_anchor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _covered(rest)
 
 
-def _key(piece: bytes) -> bytes:
-    return hashlib.blake2b(piece, digest_size=16).digest()
-
-
 def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         found = [np.unique(pieces(t)[0]) for t in rows["text"]]
@@ -130,27 +128,30 @@ def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _shared_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        out = []
+        out, own = [(np.zeros(0, dtype=np.int64),) * 3], []
         for doc_id, text, shared in zip(rows["doc_id"], rows["text"], rows["grams"], strict=True):
-            grams, starts, ends = pieces(text)
+            grams, parts, starts, ends = pieces(text)
             at = np.flatnonzero(np.isin(grams, shared))
-            own = {text[s:e]: g for g, s, e in zip(grams[at].tolist(), starts[at].tolist(), ends[at].tolist(), strict=True)}
-            out += [(doc_id, gram, _key(piece), piece) for piece, gram in own.items()]
-        yield pd.DataFrame(out, columns=["doc_id", "gram", "key", "piece"])
+            at = at[np.unique(parts[at], return_index=True)[1]]
+            out.append((np.full(len(at), doc_id), grams[at], parts[at]))
+            own += [text[s:e] for s, e in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
+        ids, grams, parts = (np.concatenate(x) for x in zip(*out, strict=True))
+        yield pd.DataFrame({"doc_id": ids, "gram": grams, "part": parts, "piece": pd.Series(own, dtype=object)})
 
 
-def _removed(text: bytes, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, list[dict[str, int]]]:
+def _removed(text: bytes, marked: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, list[dict[str, int]]]:
     """What is left of a text without the marked parts of its pieces, and the runs of bytes that go."""
-    marks: dict[bytes, list[tuple[int, int]]] = {}
-    for key, start, end in zip(keys, starts.tolist(), ends.tolist(), strict=True):
-        marks.setdefault(bytes(key), []).append((start, end))
-    change = np.zeros(len(text) + 1, dtype=np.int64)
-    _, begins, stops = pieces(text)
-    for begin, stop in zip(begins.tolist(), stops.tolist(), strict=True):
-        for start, end in marks.get(_key(text[begin:stop]), ()):
-            change[begin + start] += 1
-            change[begin + end] -= 1
-    gone = np.concatenate([[False], np.cumsum(change) > 0])
+    order = np.argsort(marked)
+    marked, starts, ends = marked[order], starts[order], ends[order]
+    _, parts, begins, stops = pieces(text)
+    first, last = np.searchsorted(marked, parts), np.searchsorted(marked, parts, "right")
+    n = last - first
+    mark = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+    begins, stops = np.repeat(begins, n), np.repeat(stops, n)
+    size = len(text) + 1
+    opened = np.bincount(begins + starts[mark], minlength=size)
+    closed = np.bincount(np.minimum(begins + ends[mark], stops), minlength=size)
+    gone = np.concatenate([[False], np.cumsum(opened - closed) > 0])
     edges = np.flatnonzero(gone[1:] != gone[:-1]).tolist()
     runs = list(zip(edges[::2], edges[1::2], strict=True))
     kept = [text[a:b] for a, b in zip([0, *edges[1::2]], [*edges[::2], len(text)], strict=True)]
@@ -160,28 +161,31 @@ def _removed(text: bytes, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         out = [
-            (t, []) if keys is None else _removed(t, keys, starts, ends)
-            for t, keys, starts, ends in zip(rows["text"], rows["keys"], rows["starts"], rows["ends"], strict=True)
+            (t, []) if parts is None else _removed(t, parts, starts, ends)
+            for t, parts, starts, ends in zip(rows["text"], rows["parts"], rows["starts"], rows["ends"], strict=True)
         ]
         yield pd.DataFrame({"doc_id": rows["doc_id"], "kept": [k for k, _ in out], "removed": [r for _, r in out]})
 
 
-def _ranges(distinct: DataFrame) -> DataFrame:
-    """(key, start, end): parts of distinct pieces that an earlier document holds in another piece."""
-    sizes = distinct.groupBy("gram").count().filter("count > 1")
-    groups = distinct.join(sizes, "gram")
-    small = groups.filter(F.col("count") <= GROUP).select("gram", "key", "piece", "first")
-    found = small.repartition("gram").sortWithinPartitions("gram").mapInPandas(_by_anchor, "key binary, start int, end int")
+def _ranges(found: DataFrame) -> DataFrame:
+    """(gram, part, start, end): what an earlier document holds of a piece, but in another piece."""
+    several = found.groupBy("gram").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a < b")
+    distinct = found.join(saved(several.select("gram"), "several"), "gram").groupBy("gram", "part", "piece")
+    distinct = saved(distinct.agg(F.min("doc_id").alias("first")), "distinct")
+    groups = distinct.join(distinct.groupBy("gram").count(), "gram")
+    small = groups.filter(F.col("count") <= GROUP).select("gram", "part", "piece", "first")
+    schema = "gram long, part long, start int, end int"
+    ranges = small.repartition("gram").sortWithinPartitions("gram").mapInPandas(_by_anchor, schema)
     # Anchors with more pieces are those of very common phrases: each 50-byte string of theirs is looked up by itself.
     places = F.sequence(F.lit(0), F.length("piece") - LEAST)
     strings = (
         groups.filter(F.col("count") > GROUP)
-        .select("key", "piece", "first", F.explode(places).alias("start"))
-        .select("key", "first", "start", F.expr(f"substring(piece, start + 1, {LEAST})").alias("string"))
+        .select("gram", "part", "piece", "first", F.explode(places).alias("start"))
+        .select("gram", "part", "first", "start", F.expr(f"substring(piece, start + 1, {LEAST})").alias("string"))
     )
     earliest = strings.groupBy("string").agg(F.min("first").alias("earliest"))
     common = strings.join(earliest, "string").filter("first > earliest")
-    return found.unionByName(common.select("key", "start", (F.col("start") + LEAST).alias("end")))
+    return ranges.unionByName(common.select("gram", "part", "start", (F.col("start") + LEAST).alias("end")))
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -196,15 +200,18 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     long = texts.filter(F.col("doc_id").isNotNull() & (F.length("text") >= LEAST))
     grams = long.mapInPandas(_anchors, "doc_id long, gram long")
     shared = grams.groupBy("gram").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
-    held = grams.join(saved(shared.select("gram"), "anchors"), "gram").groupBy("doc_id").agg(F.collect_set("gram").alias("grams"))
+    held = grams.join(saved(shared.select("gram"), "anchors"), "gram")
+    held = saved(held.groupBy("doc_id").agg(F.collect_list("gram").alias("grams")), "held")
     found = long.join(held, "doc_id").select("doc_id", "text", "grams")
-    found = saved(found.mapInPandas(_shared_pieces, "doc_id long, gram long, key binary, piece binary"), "pieces")
-    distinct = saved(found.groupBy("gram", "key", "piece").agg(F.min("doc_id").alias("first")), "distinct")
-
-    whole = found.join(distinct.select("key", "first"), "key").filter("doc_id > first")
-    whole = whole.select("doc_id", "key", F.lit(0).alias("start"), F.length("piece").alias("end"))
-    firsts = found.select("doc_id", "key").join(distinct.select("key", F.col("first").alias("doc_id")), ["doc_id", "key"])
-    parts = firsts.join(_ranges(distinct), "key").select("doc_id", "key", "start", "end")
-    marks = whole.unionByName(parts).groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "end")).alias("m"))
-    marks = marks.select("doc_id", F.col("m.key").alias("keys"), F.col("m.start").alias("starts"), F.col("m.end").alias("ends"))
+    found = saved(found.mapInPandas(_shared_pieces, "doc_id long, gram long, part long, piece binary"), "pieces")
+
+    # All of a piece goes where an earlier document has the same one, else what other pieces hold of it.
+    ranges = saved(_ranges(found), "ranges").groupBy("gram", "part").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    firsts = found.groupBy("gram", "part").agg(F.min("doc_id").alias("first"))
+    firsts = saved(firsts.join(ranges, ["gram", "part"], "left"), "firsts")
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.lit(2 * LEAST).alias("end")))
+    marks = found.select("doc_id", "gram", "part").join(firsts, ["gram", "part"])
+    marks = marks.select("doc_id", "part", F.explode(F.when(F.col("doc_id") > F.col("first"), whole).otherwise(F.col("ranges"))).alias("r"))
+    marks = marks.groupBy("doc_id").agg(F.collect_list(F.struct("part", "r.start", "r.end")).alias("m"))
+    marks = saved(marks.select("doc_id", *[F.col(f"m.{c}").alias(f"{c}s") for c in ("part", "start", "end")]), "marks")
     return texts.join(marks, "doc_id", "left").mapInPandas(_cut, "doc_id long, kept binary, removed array<struct<start: int, end: int>>")

@@ -63,7 +63,7 @@ def test_equal_strings_fall_into_pieces_with_equal_anchors():
     anchor = {}
     for text in (f"abc {passage} xyz", f"something else {passage}!"):
         data = text.encode()
-        grams, starts, ends = pieces(data)
+        grams, _, starts, ends = pieces(data)
         assert starts[0] == 0 and ends[-1] == len(data) and max(ends - starts) <= 80
         for g, s, e in zip(grams, starts, ends):
             for k in range(s, e - 49):
