@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Distinct words a task keeps before it starts a new table.
 TABLE_WORDS = 100_000
+#: Characters of text that are cut into words at once.
+SLICE = 1_000_000
 
 _CHUNK = re.compile(" [ ]*[^ ]*")
 
@@ -55,8 +57,18 @@ class WordTable:
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in lists for i in x), dtype=np.int32)])
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text."""
+        some, size = [], 0
+        for text in texts:
+            some.append(text)
+            size += len(text)
+            if size >= SLICE:
+                yield from self._encode(some)
+                some, size = [], 0
+        yield from self._encode(some)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
             return [np.array(x, dtype=np.int32) for x in self.library.encode(texts, num_threads=1)]
         texts = [t.replace(SPACE, " ") for t in texts]
@@ -84,7 +96,7 @@ def encode(model: bytes, text: str | Column = "text") -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = WordTable(model)
         for texts in batches:
-            yield pd.Series(table.encode(texts.fillna("").tolist()), dtype=object)
+            yield pd.Series(list(table.encode(texts.fillna("").tolist())), dtype=object)
 
     return ids(F.col(text) if isinstance(text, str) else text)
 
