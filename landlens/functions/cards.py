@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landlens.functions.listing import NEGOTIABLE, utc_date
+from landlens.functions.listing import NEGOTIABLE, decimal_number, utc_date
 
 # Unit words removed from address parts, in the order they are removed.
 DISTRICT_UNIT_WORDS = ("Quận ", "Huyện ", "Thị xã ", "Thành phố ")
@@ -101,7 +101,7 @@ def address_street(parts: Column) -> Column:
 
 def _decimal(text: Column) -> Column:
     """A number written with a decimal comma or point; null when unreadable."""
-    return F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
+    return decimal_number(F.replace(text, F.lit(","), F.lit(".")))
 
 
 def area_m2(area_text) -> Column:

@@ -42,14 +42,27 @@ def city_norm(thanh_pho, patterns=CITY_PATTERNS) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def decimal_number(c, kind: str = "double") -> Column:
+    """A text or number column as a finite decimal number, else null.
+
+    A cast also reads NaN, Infinity and numbers with a type letter such as 5d;
+    of all letters only the exponent's may stand in a decimal number. The test of
+    the text falls away at planning for columns that are numbers.
+    """
+    c = _col(c)
+    lettered = (F.typeof(c) == "string") & c.cast("string").rlike("[a-df-zA-DF-Z]")
+    number = c.try_cast(kind)
+    return F.when(~lettered & ~F.isnan(number) & (F.abs(number) != float("inf")), number)
+
+
 def as_double(c) -> Column:
-    """A text or number column read as a double; null when it is not numeric."""
-    return _col(c).try_cast("double")
+    """A text or number column read as a double; null when it is not a decimal number."""
+    return decimal_number(c)
 
 
 def as_float(c) -> Column:
-    """A text or number column read in single precision; null when not numeric."""
-    return _col(c).try_cast("float")
+    """A text or number column read in single precision; null when it is not a decimal number."""
+    return decimal_number(c, "float")
 
 
 def price_per_m2(price, area) -> Column:

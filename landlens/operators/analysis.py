@@ -21,7 +21,8 @@ from landlens.operators.clean import dated
 from landlens.schema import INDICATOR_FACTORS
 from landlens.sources.tables import indicator_months
 
-MEDIAN_ACCURACY = 10000
+# Medians are exact for groups of up to 10,000 rows.
+MEDIAN_ACCURACY = 40_000
 MOMENTUM_LAGS = (1, 3, 6)
 HOTSPOT_GROWTH_PCT = 20.0
 PEAK_INDEX = 105.0

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from landlens.functions.listing import (
     as_double,
+    as_float,
     city_norm,
     clean_district,
     month_from_label,
@@ -54,8 +55,8 @@ def district_name_variants(listings: DataFrame) -> DataFrame:
 
 
 def _failed_checks(listings: DataFrame) -> DataFrame:
-    price = as_double("gia_ban")
-    area = F.col("dien_tich")
+    # Single precision, as in the clean table, so that both agree next to the limits.
+    price, area = as_float("gia_ban"), as_float("dien_tich")
     return listings.select(
         city_norm("thanh_pho").alias("city_norm"),
         F.coalesce(~((price > 0) & (price < 100)), F.lit(True)).alias("bad_price"),
@@ -198,8 +199,8 @@ def city_coverage(clean: DataFrame) -> DataFrame:
     ).orderBy("city_norm")
 
 
-def district_median_price(clean: DataFrame, accuracy: int = 100) -> DataFrame:
-    """Approximate median (1% rank error), exact mean and count per cleaned district."""
+def district_median_price(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median (exact for up to 100 rows, within 1% of the rank beyond), exact mean and count per cleaned district."""
     return (
         clean.groupBy("city_norm", "quan_huyen_clean")
         .agg(

@@ -25,9 +25,10 @@ from landlens.operators.clean import (
     with_city,
 )
 
-# percentile_approx accuracy: exact for groups of up to this many rows, and
-# within 1/accuracy of the rank beyond.
-MEDIAN_ACCURACY = 10000
+# percentile_approx accuracy: the rank is off by at most rows/accuracy. The
+# sketch merges values only from about half that many rows on, so medians of
+# groups of up to 10,000 rows are exact.
+MEDIAN_ACCURACY = 40_000
 
 
 def _ppm2(df: DataFrame) -> DataFrame:

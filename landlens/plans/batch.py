@@ -23,6 +23,7 @@ from landlens.operators import views as V
 from landlens.operators.clean import clean_listings
 from landlens.session import run_dir
 from landlens.sinks import index_targets, write_per_key, write_result, write_view
+from landlens.sources.tables import read_written
 
 # Row order inside each published file of a view (after the city): column, descending.
 VIEW_ORDERS = {
@@ -104,10 +105,11 @@ def publish_view(view: DataFrame, name: str, out: ViewOutputs) -> bool:
 
 
 def run_view_job(listings: DataFrame, name: str, out: ViewOutputs) -> DataFrame:
-    """Compute one named batch view, publish it, and return it."""
+    """Compute one named batch view, publish it, and return what was published."""
     view = VIEW_BUILDERS[name](listings)
     publish_view(view, name, out)
-    return view
+    published = read_written(view.sparkSession, out.view_path, view.schema, "json").select(*view.columns)
+    return published.orderBy(*_order_columns(name))
 
 
 @dataclass

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from landlens.operators import analysis as A
 from landlens.operators import extract as E
@@ -20,7 +20,7 @@ from landlens.operators import quality as Q
 from landlens.operators import views as V
 from landlens.operators.clean import clean_listings
 from landlens.plans import batch as B
-from landlens.schema import LANDED_COLUMNS, LISTING_FIELDS
+from landlens.schema import LANDED_COLUMNS, LANDED_LISTING_SCHEMA, LISTING_FIELDS
 from landlens.session import run_dir
 from landlens.sinks import BULK_INDEX_NAME, bulk_load, write_result
 from landlens.sources import messages as M
@@ -31,6 +31,7 @@ from landlens.sources.tables import (
     read_landed,
     read_listings,
     read_messages,
+    read_written,
     table_path,
     write_landing_area,
 )
@@ -93,10 +94,8 @@ def bulk_load_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     part = os.path.join(out.view_path, "city_norm=HoChiMinh")
     schema = "month string, gia_trung_vi_m2_trieu double, gia_tb_m2_trieu double"
     index = os.path.join(base, "index", BULK_INDEX_NAME)
-    if os.path.isdir(part):
-        bulk_load(spark.read.schema(schema).json(part), index)
-        return spark.read.schema(schema).json(index)
-    return spark.createDataFrame([], schema)
+    bulk_load(read_written(spark, part, schema, "json"), index)
+    return read_written(spark, index, schema, "json")
 
 
 # ---- market analysis -----------------------------------------------------
@@ -208,9 +207,8 @@ def quarantine_invalid_listings(spark: SparkSession, tables_dir: str) -> DataFra
     tagged = Q.quarantine_reason(_listings(spark, tables_dir))
     outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
     tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(base)
-    return spark.read.parquet(os.path.join(base, "outcome=quarantine")).select(*LANDED_COLUMNS, "reason") \
-        if os.path.isdir(os.path.join(base, "outcome=quarantine")) \
-        else Q.quarantine_invalid_listings(_listings(spark, tables_dir)).limit(0)
+    schema = StructType([*LANDED_LISTING_SCHEMA.fields, StructField("reason", StringType())])
+    return read_written(spark, os.path.join(base, "outcome=quarantine"), schema)
 
 
 def exact_duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -450,7 +448,7 @@ def stream_price_alerts_refreshed(spark: SparkSession, tables_dir: str) -> DataF
         S.checkpoint_path(base, "alerts"), available_now=True,
     )
     q.awaitTermination()
-    return _read_or_empty(spark, out, StructType.fromDDL(ALERTS_DDL))
+    return _all_batches(spark, out, ALERTS_DDL)
 
 
 def stream_late_message_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -465,7 +463,13 @@ def stream_late_message_audit(spark: SparkSession, tables_dir: str) -> DataFrame
         S.checkpoint_path(base, "audit"), available_now=True,
     )
     q.awaitTermination()
-    return _read_or_empty(spark, out, StructType.fromDDL(AUDIT_DDL))
+    return _all_batches(spark, out, AUDIT_DDL)
+
+
+def _all_batches(spark, path, ddl):
+    """The rows of all batch=N folders below a path."""
+    schema = StructType.fromDDL(ddl)
+    return read_written(spark, path, schema).select(*schema.fieldNames())
 
 
 ALERTS_DDL = (
@@ -478,12 +482,6 @@ AUDIT_DDL = (
 )
 
 
-def _read_or_empty(spark, path, schema):
-    if os.path.isdir(path):
-        return spark.read.parquet(path).select(*schema.fieldNames())
-    return spark.createDataFrame([], schema)
-
-
 # ---- JSON array documents --------------------------------------------------
 
 

@@ -18,12 +18,14 @@ NOT_OBJECT = "not_object"
 
 def is_json(value: Column) -> Column:
     """The text is one valid JSON document."""
-    return F.try_parse_json(value).isNotNull()
+    # Inside brackets, one document makes an array of one; text after it or a second one does not.
+    wrapped = F.concat(F.lit("["), value, F.lit("]"))
+    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
 
 
 def is_json_object(value: Column) -> Column:
     """The text is a valid JSON document whose top level is an object."""
-    return is_json(value) & value.rlike(r"^\s*\{")
+    return is_json(value) & F.json_object_keys(value).isNotNull()
 
 
 def message_reason(value: Column) -> Column:
@@ -31,7 +33,7 @@ def message_reason(value: Column) -> Column:
     return (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~is_json(value), F.lit(NOT_JSON))
-        .when(~value.rlike(r"^\s*\{"), F.lit(NOT_OBJECT))
+        .when(~is_json_object(value), F.lit(NOT_OBJECT))
     )
 
 

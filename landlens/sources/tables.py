@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed listing records, in the declared column order."""
-    return read_table(spark, tables_dir, "listings").select(*LANDED_COLUMNS)
+    return spark.read.schema(LANDED_LISTING_SCHEMA).parquet(table_path(tables_dir, "listings")).select(*LANDED_COLUMNS)
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,9 +59,14 @@ def read_listings_json(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_jsonl(spark: SparkSession, path: str, schema) -> DataFrame:
-    """JSON Lines files (one document per line; blank lines are skipped)."""
-    return spark.read.schema(schema).json(path)
+def read_written(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
+    """Rows that a job wrote below a path on any file system; none if it had nothing to write."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_landed(
@@ -142,6 +147,7 @@ def write_landing_area(df: DataFrame, base: str, max_records_per_file: int = 1_0
         .repartitionByRange("landing_date", "landed_at", row_hash)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .partitionBy("landing_date")
         .json(base)
     )

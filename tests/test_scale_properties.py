@@ -45,6 +45,6 @@ def test_district_median_rank_within_one_percent(spark):
         if r.quan_huyen_clean is None and null_district:
             continue
         target = math.ceil(r.n / 2)
-        slack = max(1, math.ceil(0.01 * r.n))
+        slack = 0 if r.n <= 100 else math.ceil(0.01 * r.n)
         # Some position of the returned value (below+1 .. upto) lies within the slack.
         assert r.below + 1 <= target + slack and r.upto >= target - slack, r
