@@ -47,9 +47,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    model = piece_model()
-    encoded = docs.select("doc_id", pieces.encode(model).alias("ids"))
-    return encoded.withColumn("n_tokens", F.size("ids")).withColumn("text", pieces.decode(model))
+    coded = docs.select("doc_id", pieces.coded(piece_model()).alias("c"))
+    return coded.select("doc_id", "c.ids", F.size("c.ids").alias("n_tokens"), "c.text")
 
 
 STAGES = [

@@ -31,7 +31,7 @@ _WORD_BYTE[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
 def _bound_batches(spark: SparkSession) -> None:
     """Hand rows to Python in batches of a few MB: texts can be long, and a batch is held several times."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

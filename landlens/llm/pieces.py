@@ -113,3 +113,16 @@ def decode(model: bytes, ids: str | Column = "ids") -> Column:
             yield arrays.map(lambda x: library.decode(x.tolist()) if x is not None and len(x) else "")
 
     return text(F.col(ids) if isinstance(ids, str) else ids)
+
+
+def coded(model: bytes, text: str | Column = "text") -> Column:
+    """Struct of the ids of a text and the text they decode to, made in one go by one Python worker."""
+
+    @F.pandas_udf("ids array<int>, text string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        table = WordTable(model)
+        for texts in batches:
+            ids = list(table.encode(texts.fillna("").tolist()))
+            yield pd.DataFrame({"ids": ids, "text": [table.library.decode(x.tolist()) if len(x) else "" for x in ids]})
+
+    return both(F.col(text) if isinstance(text, str) else text)

@@ -58,10 +58,8 @@ def piece_model(folder: str | None = None) -> bytes:
 
 def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of the SentencePiece ids of every document and of the text they decode to."""
-    model = piece_model()
-    encoded = table(spark, tables_dir, "documents").select("doc_id", pieces.encode(model).alias("ids"))
-    decoded = encoded.withColumn("text", pieces.decode(model))
-    return decoded.select(
+    documents = table(spark, tables_dir, "documents")
+    return documents.select("doc_id", pieces.coded(piece_model()).alias("c")).select("doc_id", "c.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
