@@ -3,7 +3,8 @@
 Texts are read as templates: numbers, the units after them, and names become
 typed slots. Windows of template words that a document shares with a benchmark
 item are found by their hash. What stands in the slots must fit together: the
-same value of the item has to be replaced by the same value everywhere.
+same value of the item has to be replaced by the same value everywhere. Windows
+of plain words, without regard to case, find what is copied word for word.
 """
 
 from __future__ import annotations
@@ -12,12 +13,15 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landlens.llm.corpus import mix
+
 WORDS = 5
 #: Share of an item's windows that a document must hold.
 COVERAGE = 0.8
@@ -49,100 +53,189 @@ class _Words(dict):
             self.clear()
         if not token[0].isalnum():
             code = _END
-        elif token[0].isdigit():
-            code = _DIGITS
         else:
-            word = token.lower()
+            word = token.casefold()
             if self.learn:
                 self.numbers.setdefault(word, len(self.numbers) + 4)
-            code = self.numbers.get(word, 0) * 16 + _CAPITAL * (token != word) + _UNIT * (word in UNITS)
+            kind = _DIGITS if token[0].isdigit() else _CAPITAL * (token != token.lower()) + _UNIT * (word in UNITS)
+            code = self.numbers.get(word, 0) * 16 + kind
         self[token] = code
         return code
 
 
-def _template(text: str, words: _Words) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the template words of a text, slots as 1 to 3, and the tokens they stand for."""
-    tokens = _TOKEN.findall(text)
-    codes = np.fromiter(map(words.__getitem__, tokens), dtype=np.int64, count=len(tokens))
-    before = np.concatenate([[_END], codes[:-1]])
-    kinds = codes // 16
-    kinds[(codes & _CAPITAL > 0) & (before & _END == 0)] = NAME
-    kinds[(codes & _UNIT > 0) & (before & _DIGITS > 0)] = UNIT
-    kinds[codes & _DIGITS > 0] = NUMBER
-    at = np.flatnonzero(codes & _END == 0)
-    return kinds[at], at
-
-
-def _windows(kinds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the windows that say something, and where they start."""
-    n = len(kinds) - width + 1
-    if n < 1:
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    h, literal, known = np.zeros(n, dtype=np.uint64), np.zeros(n, dtype=np.int8), np.ones(n, dtype=bool)
-    for k in range(width):
-        part = kinds[k : k + n]
-        h = (h ^ part.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        h ^= h >> np.uint64(32)
-        literal += part > NAME
-        known &= part > 0
-    at = np.flatnonzero(known & (literal >= min(LITERALS, width)))
-    return h[at], at
+@dataclass
+class _Text:
+    """Words of a text: their numbers, the same with slots for numbers and units, and which are capitalised in a sentence."""
+
+    plain: np.ndarray
+    kinds: np.ndarray
+    names: np.ndarray
+    tokens: list[str]
+    at: np.ndarray
+
+    @classmethod
+    def of(cls, text: str, words: _Words) -> _Text:
+        tokens = _TOKEN.findall(text)
+        codes = np.fromiter(map(words.__getitem__, tokens), dtype=np.int64, count=len(tokens))
+        before = np.concatenate([[_END], codes[:-1]])
+        at = np.flatnonzero(codes & _END == 0)
+        codes, before = codes[at], before[at]
+        plain, unit = codes // 16, (codes & _UNIT > 0) & (before & _DIGITS > 0)
+        kinds = np.where(codes & _DIGITS > 0, NUMBER, np.where(unit, UNIT, plain))
+        return cls(plain, kinds, (codes & _CAPITAL > 0) & (before & _END == 0) & ~unit, tokens, at)
+
+    def words(self) -> list[str]:
+        return [self.tokens[k].casefold() for k in self.at.tolist()]
+
+
+@cache
+def _steps(width: int) -> np.ndarray:
+    return mix(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def _sums(numbers: np.ndarray, width: int) -> np.ndarray:
+    """Hash of each window of so many words."""
+    n, h = len(numbers) - width + 1, mix(numbers.astype(np.uint64))
+    out = np.full(max(n, 0), width, dtype=np.uint64)
+    for k, step in enumerate(_steps(width) if n > 0 else ()):
+        out += h[k : k + n] * step
+    return out
+
+
+class _Index:
+    """Rows and places of windows by their hash."""
+
+    def __init__(self, found: list[tuple[np.ndarray, int, np.ndarray]]):
+        keys = np.concatenate([np.zeros(0, dtype=np.uint64), *[h for h, _, _ in found]])
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.rows = np.repeat(np.array([r for _, r, _ in found], dtype=np.int64), [len(h) for h, _, _ in found])[order]
+        self.owns = np.concatenate([np.zeros(0, dtype=np.int64), *[own for _, _, own in found]])[order]
+        # Most windows of a document are in no item: a table of the first bits of the hashes tells so at once.
+        bits = min(max(16, len(keys).bit_length() + 6), 24)
+        self.shift = np.uint64(64 - bits)
+        self.some = np.zeros(1 << bits, dtype=bool)
+        self.some[keys >> self.shift] = True
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Row, place in the item and place in the document of each window that both have."""
+        at = np.flatnonzero(self.some[hashes >> self.shift])
+        if not len(at):
+            return np.zeros((3, 0), dtype=np.int64)
+        first, last = np.searchsorted(self.keys, hashes[at]), np.searchsorted(self.keys, hashes[at], "right")
+        n = last - first
+        own = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.stack([self.rows[own], self.owns[own], np.repeat(at, n)])
+
+
+@dataclass
+class _Item:
+    """A benchmark item: how many windows it has, how many of them are templates, its names, and what its slots hold."""
+
+    item_id: int
+    windows: int
+    templates: int
+    names: np.ndarray
+    slots: dict[int, str]
 
 
 @dataclass
 class Benchmark:
-    """Template windows of a block of benchmark items."""
+    """Windows of a block of benchmark items, as plain words and as templates."""
 
     width: int = WORDS
     numbers: dict[str, int] = field(default_factory=dict)
-    where: dict[int, list[tuple[int, int]]] = field(default_factory=lambda: defaultdict(list))
-    sizes: dict[int, int] = field(default_factory=dict)
-    slots: dict[int, dict[int, str]] = field(default_factory=dict)
+    items: list[_Item] = field(default_factory=list)
+    #: Which words of a window are names, for each way that this occurs.
+    masks: list[tuple[int, ...]] = field(default_factory=list)
 
     @classmethod
     def of(cls, items: list[tuple[int, str]], width: int = WORDS) -> Benchmark:
         self = cls(width)
-        words = _Words(self.numbers, learn=True)
-        for item, text in items:
-            kinds, at = _template(text, words)
-            hashes, starts = _windows(kinds, width)
-            tokens = _TOKEN.findall(text)
-            for h, start in zip(hashes.tolist(), starts.tolist(), strict=True):
-                self.where[h].append((item, start))
-            if len(hashes):
-                self.sizes[item] = len(hashes)
-                self.slots[item] = {k: tokens[at[k]] for k in np.flatnonzero(kinds <= NAME).tolist()}
-        self.where = dict(self.where)
-        self.keys = np.array(sorted(self.where), dtype=np.uint64)
+        words, plain, templates, masks = _Words(self.numbers, learn=True), [], [], set()
+        for item_id, text in items:
+            read = _Text.of(text, words)
+            n = len(read.plain) - width + 1
+            if n < 1:
+                continue
+            # Capitals tell names only where other words have none.
+            names = read.names & (not (text.isupper() or text.istitle()))
+            kinds = np.where(names, NAME, read.kinds)
+            literal = sum((kinds[k : k + n] > NAME).astype(np.int64) for k in range(width))
+            own = np.flatnonzero(literal >= min(LITERALS, width))
+            if not len(own):
+                continue
+            row = len(self.items)
+            templates.append((_sums(kinds, width)[own], row, own))
+            masks |= {tuple(np.flatnonzero(m).tolist()) for m in np.unique(names[own[:, None] + np.arange(width)], axis=0)}
+            plain.append((_sums(read.plain, width), row, np.arange(n)))
+            tokens = read.words()
+            slots = {k: tokens[k] for k in np.flatnonzero(kinds <= NAME).tolist()}
+            self.items.append(_Item(item_id, n, len(own), names, slots))
+        self.plain, self.templates, self.masks = _Index(plain), _Index(templates), sorted(masks)
+        self.sizes = np.array([(i.windows, i.templates) for i in self.items], dtype=np.int64).reshape(-1, 2)
         return self
 
+    def _as_templates(self, read: _Text) -> np.ndarray:
+        """Template windows that a text shares with items. Any word can stand for a name, however it is written."""
+        n = len(read.kinds) - self.width + 1
+        if n < 1:
+            return np.zeros((3, 0), dtype=np.int64)
+        own = _sums(read.kinds, self.width)
+        change = mix(np.where(read.kinds == NUMBER, 0, NAME).astype(np.uint64)) - mix(read.kinds.astype(np.uint64))
+        changes = [change[k : k + n] * step for k, step in enumerate(_steps(self.width))]
+        return np.concatenate([self.templates.find(sum((changes[k] for k in mask), own)) for mask in self.masks], axis=1)
+
     def matches(self, text: str | None, words: _Words, coverage: float) -> list[dict]:
         """The items that a text holds."""
-        if not text or not len(self.keys):
+        if not text or not self.items:
             return []
-        kinds, at = _template(text, words)
-        hashes, starts = _windows(kinds, self.width)
-        near = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        hit = np.flatnonzero(self.keys[near] == hashes)
-        found: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-        for h, start in zip(hashes[hit].tolist(), starts[hit].tolist(), strict=True):
-            for item, own in self.where[h]:
-                found[item][own].append(start)
-        out, tokens = [], None
-        for item, windows in found.items():
-            if len(windows) < coverage * self.sizes[item]:
-                continue
-            tokens = tokens or _TOKEN.findall(text)
-            fitting, changed = self._fitting(item, windows, tokens, at)
-            if fitting >= coverage * self.sizes[item]:
-                out.append({"item_id": item, "coverage": fitting / self.sizes[item], "changed_slots": changed})
-        return out
+        read = _Text.of(text, words)
+        plain, templates = self.plain.find(_sums(read.plain, self.width)), self._as_templates(read)
+        both = np.concatenate([plain, templates], axis=1)
+        if not both.shape[1]:
+            return []
+        rows = np.unique(both[0])
+        held = [np.searchsorted(rows, np.unique(f[:2], axis=1)[0]) for f in (both, templates)]
+        held = np.stack([np.bincount(h, minlength=len(rows)) for h in held], axis=1)
+        enough = (held > 0) & (held >= coverage * self.sizes[rows])
+        out, tokens = {}, None
+        for row in rows[enough.any(axis=1)].tolist():
+            tokens = tokens or read.words()
+            item = self.items[row]
+            share, changed = self._share(item, *(f[1:, f[0] == row] for f in (plain, templates)), read.names, tokens, coverage)
+            if share >= coverage:
+                out.setdefault(item.item_id, {"item_id": item.item_id, "coverage": share, "changed_slots": changed})
+        return list(out.values())
+
+    def _share(
+        self, item: _Item, plain: np.ndarray, templates: np.ndarray, names: np.ndarray, tokens: list[str], coverage: float
+    ) -> tuple[float, int]:
+        """Share of an item's windows that a text holds, and how many values are other ones.
+
+        Word for word, all windows count. With other values, the templates are
+        enough if capitals show the names; if not, all windows count again.
+        """
+        verbatim = len(np.unique(plain[0])) / item.windows
+        if verbatim >= coverage:
+            return verbatim, 0
+        span = np.arange(self.width)
+        shown = (names[templates[1][:, None] + span] == item.names[templates[0][:, None] + span]).all(axis=1)
+        best = (0.0, 0)
+        for found, size in ((templates[:, shown], item.templates), (np.concatenate([plain, templates], axis=1), item.windows)):
+            windows = defaultdict(set)
+            for own, start in found.T.tolist():
+                windows[own].add(start)
+            if size and len(windows) >= coverage * size:
+                fitting, changed = self._fitting(item.slots, windows, tokens)
+                best = max(best, (fitting / size, changed), key=lambda b: b[0])
+        return best
 
-    def _fitting(self, item: int, windows: dict[int, list[int]], tokens: list[str], at: np.ndarray) -> tuple[int, int]:
+    def _fitting(self, slots: dict[int, str], windows: dict[int, set[int]], tokens: list[str]) -> tuple[int, int]:
         """How many windows agree on what each value is replaced by, and how many values changed."""
-        slots, votes = self.slots[item], defaultdict(lambda: defaultdict(int))
+        votes = defaultdict(lambda: defaultdict(int))
         pairs = {
-            own: [[(slots[k], tokens[at[s + k - own]]) for k in range(own, own + self.width) if k in slots] for s in starts]
+            own: [[(slots[k], tokens[s + k - own]) for k in range(own, own + self.width) if k in slots] for s in starts]
             for own, starts in windows.items()
         }
         for choices in pairs.values():

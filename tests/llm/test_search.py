@@ -54,6 +54,21 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert decontamination.decontaminated(documents, benchmark.limit(0)).count() == len(docs)
 
 
+def held(items, *texts):
+    """For each text, the items that it holds."""
+    block = decontamination.Benchmark.of(items)
+    words = decontamination._Words(block.numbers)
+    return [{m["item_id"] for m in block.matches(t, words, decontamination.COVERAGE)} for t in texts]
+
+
+def test_benchmark_items_are_found_in_any_case():
+    item = "On Monday a train leaves the old station of Leeds at 60 km per hour and reaches the harbour after 45 minutes in heavy rain."
+    other = item.replace("60", "80").replace("Leeds", "York")
+    texts = [f"so it says here {t} and more" for t in (item, other)]
+    assert held([(7, item)], *texts, *map(str.upper, texts), *map(str.lower, texts), *map(str.title, texts)) == [{7}] * 8
+    assert held([(7, item.upper())], *texts[:1], texts[1].replace("York", "Leeds")) == [{7}] * 2
+
+
 def test_nearest_vectors_match_brute_force(spark):
     draw = np.random.default_rng(4)
     vectors = draw.standard_normal((1500, 16)) + 3 * draw.standard_normal((30, 16))[draw.integers(0, 30, 1500)]
