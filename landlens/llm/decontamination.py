@@ -141,7 +141,11 @@ class _Item:
 
 @dataclass
 class Benchmark:
-    """Windows of a block of benchmark items, as plain words and as templates."""
+    """Windows of a block of benchmark items, as plain words and as templates.
+
+    Windows of few words besides slots say too little as templates and count as
+    plain words only. An item shorter than a window is one window of its own.
+    """
 
     width: int = WORDS
     numbers: dict[str, int] = field(default_factory=dict)
@@ -152,34 +156,34 @@ class Benchmark:
     @classmethod
     def of(cls, items: list[tuple[int, str]], width: int = WORDS) -> Benchmark:
         self = cls(width)
-        words, plain, templates, masks = _Words(self.numbers, learn=True), [], [], set()
+        words, plain, templates, masks = _Words(self.numbers, learn=True), defaultdict(list), [], set()
         for item_id, text in items:
             read = _Text.of(text, words)
-            n = len(read.plain) - width + 1
-            if n < 1:
+            if not len(read.plain):
                 continue
+            row, size = len(self.items), min(width, len(read.plain))
+            n = len(read.plain) - size + 1
             # Capitals tell names only where other words have none.
             names = read.names & (not (text.isupper() or text.istitle()))
             kinds = np.where(names, NAME, read.kinds)
-            literal = sum((kinds[k : k + n] > NAME).astype(np.int64) for k in range(width))
-            own = np.flatnonzero(literal >= min(LITERALS, width))
-            if not len(own):
-                continue
-            row = len(self.items)
-            templates.append((_sums(kinds, width)[own], row, own))
-            masks |= {tuple(np.flatnonzero(m).tolist()) for m in np.unique(names[own[:, None] + np.arange(width)], axis=0)}
-            plain.append((_sums(read.plain, width), row, np.arange(n)))
+            literal = sum((kinds[k : k + n] > NAME).astype(np.int64) for k in range(size))
+            own = np.flatnonzero((literal >= min(LITERALS, width)) & (size == width))
+            if len(own):
+                templates.append((_sums(kinds, width)[own], row, own))
+                masks |= {tuple(np.flatnonzero(m).tolist()) for m in np.unique(names[own[:, None] + np.arange(width)], axis=0)}
+            plain[size].append((_sums(read.plain, size), row, np.arange(n)))
             tokens = read.words()
             slots = {k: tokens[k] for k in np.flatnonzero(kinds <= NAME).tolist()}
             self.items.append(_Item(item_id, n, len(own), names, slots))
-        self.plain, self.templates, self.masks = _Index(plain), _Index(templates), sorted(masks)
+        self.plain = {size: _Index(found) for size, found in plain.items()}
+        self.templates, self.masks = _Index(templates), sorted(masks)
         self.sizes = np.array([(i.windows, i.templates) for i in self.items], dtype=np.int64).reshape(-1, 2)
         return self
 
     def _as_templates(self, read: _Text) -> np.ndarray:
         """Template windows that a text shares with items. Any word can stand for a name, however it is written."""
         n = len(read.kinds) - self.width + 1
-        if n < 1:
+        if n < 1 or not self.masks:
             return np.zeros((3, 0), dtype=np.int64)
         own = _sums(read.kinds, self.width)
         change = mix(np.where(read.kinds == NUMBER, 0, NAME).astype(np.uint64)) - mix(read.kinds.astype(np.uint64))
@@ -191,7 +195,8 @@ class Benchmark:
         if not text or not self.items:
             return []
         read = _Text.of(text, words)
-        plain, templates = self.plain.find(_sums(read.plain, self.width)), self._as_templates(read)
+        plain = np.concatenate([index.find(_sums(read.plain, size)) for size, index in self.plain.items()], axis=1)
+        templates = self._as_templates(read)
         both = np.concatenate([plain, templates], axis=1)
         if not both.shape[1]:
             return []
@@ -249,7 +254,7 @@ class Benchmark:
 def benchmark_blocks(benchmark: DataFrame, width: int = WORDS, chars: int = BLOCK_CHARS) -> Iterator[Benchmark]:
     """The benchmark in blocks of about `chars` characters, so that what tasks receive stays bounded.
 
-    Items without an id or text, or too short for a window, match nothing.
+    Items without an id or without a word match nothing.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0

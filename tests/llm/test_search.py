@@ -69,6 +69,12 @@ def test_benchmark_items_are_found_in_any_case():
     assert held([(7, item.upper())], *texts[:1], texts[1].replace("York", "Leeds")) == [{7}] * 2
 
 
+def test_short_items_and_items_of_names_and_numbers_are_found():
+    items = ["Did Barack Obama meet Angela Merkel in Berlin?", "12 + 30 = 42, 7 * 8 = 56", "Name three primes.", "?!", "Paris"]
+    texts = [f"5 {t} 6" for t in items[:3]] + ["name three  PRIMES", "did they meet in Berlin, 12 + 31 = 43", "", "three primes"]
+    assert held(list(enumerate(items)), *texts) == [{0}, {1}, {2}, {2}, set(), set(), set()]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     draw = np.random.default_rng(4)
     vectors = draw.standard_normal((1500, 16)) + 3 * draw.standard_normal((30, 16))[draw.integers(0, 30, 1500)]
