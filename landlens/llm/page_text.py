@@ -13,6 +13,7 @@ import html as entities
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,10 @@ MARKS = frozenset(
     "footer menu modal nav navigation navbar newsletter notice notices popup promo related share sharing sidebar social "
     "sponsor sponsored subscribe widget replies respond".split()
 )
+#: Those of them whose elements often hold articles that are not the page's own.
+OTHERS = frozenset("comment comments disqus related replies respond".split())
+#: Elements that hold the article whatever they are marked as.
+WHOLE = frozenset("page html body main article".split())
 #: Elements that a start tag of the same group ends.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -63,6 +68,8 @@ class Element:
     tag: str
     marks: str = ""
     parts: list[Element | str] = field(default_factory=list)
+    #: Names of elements inside that tell where the article is: h1, main, article.
+    around: set[str] = field(default_factory=set)
 
     def digest(self, found: dict[int, Element]) -> bytes:
         """Hash of the element with all it holds; `found` collects those that may be template."""
@@ -74,7 +81,12 @@ class Element:
 
     def dropped(self) -> bool:
         """Whether its name or its marks say that it is no part of the article."""
-        return self.tag in DROPPED or any(w.lower() in MARKS for w in _WORDS.findall(self.marks))
+        return self.tag in DROPPED or (bool(_marks(self.marks)) and not self.around & {"h1", "main"} and self.tag not in ("html", "body"))
+
+
+@lru_cache(10_000)
+def _marks(marks: str) -> frozenset[str]:
+    return MARKS.intersection(w.lower() for w in _WORDS.findall(marks))
 
 
 def parse(page: str) -> Element:
@@ -107,6 +119,9 @@ def parse(page: str) -> Element:
                     break
         element = Element(tag, " ".join(v.strip("\"'") for _, v in _MARKED.findall(m[3])))
         stack[-1].parts.append(element)
+        if tag in ("h1", "main", "article") and not any(e.tag in DROPPED for e in stack):
+            for e in stack:
+                e.around.add(tag)
         if tag in _RAW:
             end = _RAW[tag].search(page, at)
             at = end.end() if end else len(page)
@@ -117,36 +132,37 @@ def parse(page: str) -> Element:
     return root
 
 
-def _articles(element: Element, tags: tuple[str, ...]) -> list[Element]:
-    """The outermost elements of the given names that are part of the article."""
+def _articles(element: Element, tags: tuple[str, ...], wrapped: bool = False) -> list[Element]:
+    """The outermost elements of the given names that are part of the page's text.
+
+    With `wrapped`, also those in marked elements, unless these hold comments or the like.
+    """
     out: list[Element] = []
     for part in element.parts:
-        if isinstance(part, Element) and not part.dropped():
-            out += [part] if part.tag in tags else _articles(part, tags)
+        if not isinstance(part, Element) or part.tag in DROPPED:
+            continue
+        if part.tag in tags:
+            out.append(part)
+        elif part.tag in WHOLE or not part.dropped() or (wrapped and not _marks(part.marks) & OTHERS):
+            out += _articles(part, tags, wrapped)
     return out
 
 
-def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
-    """Text of a page's article, one block a line; empty for null and empty pages.
+def _content(root: Element) -> list[Element]:
+    """The elements that hold the article; the whole page if none is named so."""
+    if found := _articles(root, ("article",)) or _articles(root, ("main",)):
+        return found
+    # Articles in marked elements can be the page's own in a wrapper, or teasers beside its text.
+    wrapped = _articles(root, ("article",), wrapped=True) if "article" in root.around else []
+    return wrapped if len(_text(wrapped)) > len(_text([root])) else [root]
 
-    Elements whose hash is in `template` go, but never one that holds the article.
-    """
-    if not page:
-        return ""
-    root = parse(page)
-    articles = _articles(root, ("article",)) or _articles(root, ("main",)) or [root]
-    gone: set[int] = set()
-    if template:
-        found: dict[int, Element] = {}
-        for article in articles:
-            for part in article.parts:
-                if isinstance(part, Element):
-                    part.digest(found)
-        gone = {id(e) for h, e in found.items() if h in template and e.tag not in ("html", "body", "article", "main")}
+
+def _text(articles: list[Element], gone: set[int] | frozenset[int] = frozenset()) -> str:
+    """Text of some elements, one block a line, without the elements whose id() is in `gone`."""
     blocks, line = [], []
 
     def read(element: Element) -> None:
-        if element.dropped() or id(element) in gone or (element.tag == "header" and articles == [root]):
+        if id(element) in gone or (element.tag == "header" and articles[0].tag == "page"):
             return
         block = element.tag not in INLINE
         if block:
@@ -154,7 +170,10 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
         elif element.tag == "br":
             line.append(" ")
         for part in element.parts:
-            read(part) if isinstance(part, Element) else line.append(part)
+            if not isinstance(part, Element):
+                line.append(part)
+            elif not part.dropped():
+                read(part)
         if block:
             close()
 
@@ -169,6 +188,25 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     return "\n".join(blocks)
 
 
+def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
+    """Text of a page's article, one block a line; empty for null and empty pages.
+
+    Elements whose hash is in `template` go, but never one that holds the article.
+    """
+    if not page:
+        return ""
+    articles = _content(parse(page))
+    gone: set[int] = set()
+    if template:
+        found: dict[int, Element] = {}
+        for article in articles:
+            for part in article.parts:
+                if isinstance(part, Element):
+                    part.digest(found)
+        gone = {id(e) for h, e in found.items() if h in template and e.tag not in ("html", "body", "article", "main")}
+    return _text(articles, gone)
+
+
 def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
