@@ -2,8 +2,8 @@
 
 Every page is read into a tree of elements, and each element that can be part
 of a site's template is hashed with all it holds. Spark counts on how many pages
-of its host each hash occurs. An element found on a good part of them is
-template and goes; what is left of the article is the text.
+of its host each hash occurs. An element found on several of them is template
+and goes; what is left of the article is the text.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from landlens.llm.corpus import saved
 
-#: An element is template on at least so many pages that are at least this share of its host's.
-MIN_PAGES, MIN_SHARE = 5, 0.05
+#: An element is template on at least so many pages of a host, however large the host is.
+MIN_PAGES = 5
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -157,6 +157,16 @@ def _content(root: Element) -> list[Element]:
     return wrapped if len(_text(wrapped)) > len(_text([root])) else [root]
 
 
+def _elements(articles: list[Element]) -> dict[int, Element]:
+    """The elements in an article that may be template, by their hash."""
+    found: dict[int, Element] = {}
+    for article in articles:
+        for part in article.parts:
+            if isinstance(part, Element):
+                part.digest(found)
+    return {h: e for h, e in found.items() if e.tag not in WHOLE}
+
+
 def _text(articles: list[Element], gone: set[int] | frozenset[int] = frozenset()) -> str:
     """Text of some elements, one block a line, without the elements whose id() is in `gone`."""
     blocks, line = [], []
@@ -196,14 +206,7 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     if not page:
         return ""
     articles = _content(parse(page))
-    gone: set[int] = set()
-    if template:
-        found: dict[int, Element] = {}
-        for article in articles:
-            for part in article.parts:
-                if isinstance(part, Element):
-                    part.digest(found)
-        gone = {id(e) for h, e in found.items() if h in template and e.tag not in ("html", "body", "article", "main")}
+    gone = {id(e) for h, e in _elements(articles).items() if h in template} if template else set()
     return _text(articles, gone)
 
 
@@ -211,37 +214,34 @@ def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): hashes of the elements that a host repeats.
-
-    Since each must be on a fixed share of the host's pages, there are at most
-    a few for every element of an average page, however large the host is.
-    """
+def page_templates(pages: DataFrame) -> DataFrame:
+    """(page_id, template): hashes of the elements of each page that its host repeats."""
 
     def elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            hosts, hashes = [], []
-            for host, page in zip(rows["host"], rows["html"], strict=True):
-                found: dict[int, Element] = {}
-                parse(page).digest(found)
-                hosts += [host] * (len(found) + 1)
-                hashes += [0, *found]  # 0 counts the pages
-            yield pd.DataFrame({"host": hosts, "hash": pd.Series(hashes, dtype="int64")})
-
-    read = pages.select(_host(F.col("url")).alias("host"), "html").filter("host <> '' and html is not null")
-    counts = saved(read.mapInPandas(elements, "host string, hash long").groupBy("host", "hash").count(), "elements")
-    total = counts.filter("hash = 0").select("host", F.col("count").alias("pages"))
-    often = counts.filter(f"hash <> 0 and count >= {MIN_PAGES}").join(total, "host").filter(F.col("count") >= MIN_SHARE * F.col("pages"))
-    return often.groupBy("host").agg(F.collect_list("hash").alias("template"))
+            ids, hosts, hashes = [], [], []
+            for page_id, host, page in zip(rows["page_id"], rows["host"], rows["html"], strict=True):
+                found = _elements(_content(parse(page)))
+                ids += [page_id] * len(found)
+                hosts += [host] * len(found)
+                hashes += found
+            columns = {"page_id": (ids, rows["page_id"].dtype), "host": (hosts, object), "hash": (hashes, "int64")}
+            yield pd.DataFrame({name: pd.Series(values, dtype=kind) for name, (values, kind) in columns.items()})
+
+    read = pages.select("page_id", _host(F.col("url")).alias("host"), "html")
+    read = read.filter("page_id is not null and host <> '' and html is not null")
+    kind = pages.schema["page_id"].dataType.simpleString()
+    found = saved(read.mapInPandas(elements, f"page_id {kind}, host string, hash long"), "elements")
+    often = found.groupBy("host", "hash").count().filter(F.col("count") >= MIN_PAGES)
+    return found.join(often, ["host", "hash"]).groupBy("page_id").agg(F.collect_list("hash").alias("template"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text) of every page; pages without a readable host keep all of their article."""
+    """(page_id, url, text) of every page; pages without an id or a readable host keep all of their article."""
 
     @F.pandas_udf("string")
     def extract(html: pd.Series, template: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, frozenset(() if t is None else t)) for h, t in zip(html, template, strict=True)], dtype=object)
 
-    templates = saved(site_templates(pages), "templates").withColumnRenamed("host", "_host")
-    joined = pages.select("page_id", "url", "html").join(templates, _host(F.col("url")) == F.col("_host"), "left")
+    joined = pages.select("page_id", "url", "html").join(saved(page_templates(pages), "templates"), "page_id", "left")
     return joined.select("page_id", "url", extract("html", "template").alias("text"))
