@@ -2,8 +2,8 @@
 
 Every page is read into a tree of elements, and each element that can be part
 of a site's template is hashed with all it holds. Spark counts on how many pages
-of its host each hash occurs. An element found on several of them is template
-and goes; what is left of the article is the text.
+of its host each hash occurs. An element found in several different articles is
+template and goes; what is left of the article is the text.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 import hashlib
 import html as entities
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from landlens.llm.corpus import saved
 
-#: An element is template on at least so many pages of a host, however large the host is.
+#: An element is template on at least so many pages of a host with different texts, however large the host is.
 MIN_PAGES = 5
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -44,6 +45,8 @@ MARKS = frozenset(
 OTHERS = frozenset("comment comments disqus related replies respond".split())
 #: Elements that hold the article whatever they are marked as.
 WHOLE = frozenset("page html body main article".split())
+#: Elements that recur in articles without being template, and all they hold.
+RECURRING = frozenset("table caption thead tbody tfoot tr td th ul ol li dl dt dd blockquote pre".split())
 #: Elements that a start tag of the same group ends.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -71,11 +74,13 @@ class Element:
     #: Names of elements inside that tell where the article is: h1, main, article.
     around: set[str] = field(default_factory=set)
 
-    def digest(self, found: dict[int, Element]) -> bytes:
-        """Hash of the element with all it holds; `found` collects those that may be template."""
-        parts = (p.digest(found) if isinstance(p, Element) else " ".join(p.split()).encode() for p in self.parts)
+    def digest(self, found: dict[int, Element], article: bool) -> bytes:
+        """Hash of the element with all it holds; `found` collects those that may be template, in an article or a whole page."""
+        inside = {} if article and self.tag in RECURRING else found
+        parts = (p.digest(inside, article) if isinstance(p, Element) else " ".join(p.split()).encode() for p in self.parts)
         own = hashlib.blake2b(b"\0".join([self.tag.encode(), self.marks.encode(), *parts]), digest_size=8).digest()
-        if self.tag not in INLINE and (self.marks or self.tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6")):
+        recurring = self.tag in WHOLE or (article and self.tag in RECURRING)
+        if not recurring and self.tag not in INLINE and (self.marks or self.tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6")):
             found[int.from_bytes(own, "big", signed=True)] = self
         return own
 
@@ -163,8 +168,25 @@ def _elements(articles: list[Element]) -> dict[int, Element]:
     for article in articles:
         for part in article.parts:
             if isinstance(part, Element):
-                part.digest(found)
-    return {h: e for h, e in found.items() if e.tag not in WHOLE}
+                part.digest(found, article.tag != "page")
+    return found
+
+
+def _template(articles: list[Element], template: Mapping[int, int]) -> set[int]:
+    """id() of the elements that go, given on how many pages each hash is.
+
+    The most common go first. Those that would take most of an article with them
+    are the article, which the site has on several pages.
+    """
+    gone: set[int] = set()
+    found = sorted(((template[h], id(e)) for h, e in _elements(articles).items() if h in template), reverse=True)
+    least = len(_text(articles)) / 2 if found and articles[0].tag != "page" else 0
+    for _, level in groupby(found, key=lambda f: f[0]):
+        more = gone | {e for _, e in level}
+        if len(_text(articles, more)) < least:
+            break
+        gone = more
+    return gone
 
 
 def _text(articles: list[Element], gone: set[int] | frozenset[int] = frozenset()) -> str:
@@ -198,16 +220,15 @@ def _text(articles: list[Element], gone: set[int] | frozenset[int] = frozenset()
     return "\n".join(blocks)
 
 
-def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
+def main_text(page: str | None, template: Mapping[int, int] | None = None) -> str:
     """Text of a page's article, one block a line; empty for null and empty pages.
 
-    Elements whose hash is in `template` go, but never one that holds the article.
+    Elements whose hash is in `template`, with the number of pages that have it, go, but never most of an article.
     """
     if not page:
         return ""
     articles = _content(parse(page))
-    gone = {id(e) for h, e in _elements(articles).items() if h in template} if template else set()
-    return _text(articles, gone)
+    return _text(articles, _template(articles, template) if template else frozenset())
 
 
 def _host(url: Column) -> Column:
@@ -215,33 +236,42 @@ def _host(url: Column) -> Column:
 
 
 def page_templates(pages: DataFrame) -> DataFrame:
-    """(page_id, template): hashes of the elements of each page that its host repeats."""
+    """(page_id, template): hashes of the elements of each page that its host repeats, and on how many different texts.
+
+    Copies of an article count once, so that they do not make its parts template.
+    """
 
     def elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            ids, hosts, hashes = [], [], []
+            ids, hosts, hashes, texts = [], [], [], []
             for page_id, host, page in zip(rows["page_id"], rows["host"], rows["html"], strict=True):
-                found = _elements(_content(parse(page)))
+                articles = _content(parse(page))
+                if not (found := _elements(articles)):
+                    continue
+                text = hashlib.blake2b(_text(articles).encode("utf-8", "replace"), digest_size=8).digest()
                 ids += [page_id] * len(found)
                 hosts += [host] * len(found)
                 hashes += found
-            columns = {"page_id": (ids, rows["page_id"].dtype), "host": (hosts, object), "hash": (hashes, "int64")}
+                texts += [int.from_bytes(text, "big", signed=True)] * len(found)
+            columns = {"page_id": (ids, rows["page_id"].dtype), "host": (hosts, object), "hash": (hashes, "int64"), "text": (texts, "int64")}
             yield pd.DataFrame({name: pd.Series(values, dtype=kind) for name, (values, kind) in columns.items()})
 
     read = pages.select("page_id", _host(F.col("url")).alias("host"), "html")
     read = read.filter("page_id is not null and host <> '' and html is not null")
     kind = pages.schema["page_id"].dataType.simpleString()
-    found = saved(read.mapInPandas(elements, f"page_id {kind}, host string, hash long"), "elements")
-    often = found.groupBy("host", "hash").count().filter(F.col("count") >= MIN_PAGES)
-    return found.join(often, ["host", "hash"]).groupBy("page_id").agg(F.collect_list("hash").alias("template"))
+    found = saved(read.mapInPandas(elements, f"page_id {kind}, host string, hash long, text long"), "elements")
+    often = found.groupBy("host", "hash", "text").count().groupBy("host", "hash")
+    often = often.agg(F.count("*").alias("texts"), F.sum("count").alias("pages")).filter(F.col("texts") >= MIN_PAGES)
+    return found.join(often, ["host", "hash"]).groupBy("page_id").agg(F.collect_list(F.struct("hash", "pages")).alias("template"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every page; pages without an id or a readable host keep all of their article."""
 
     @F.pandas_udf("string")
-    def extract(html: pd.Series, template: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, frozenset(() if t is None else t)) for h, t in zip(html, template, strict=True)], dtype=object)
+    def extract(html: pd.Series, hashes: pd.Series, counts: pd.Series) -> pd.Series:
+        known = [None if h is None else dict(zip(h.tolist(), n.tolist(), strict=True)) for h, n in zip(hashes, counts, strict=True)]
+        return pd.Series([main_text(h, t) for h, t in zip(html, known, strict=True)], dtype=object)
 
     joined = pages.select("page_id", "url", "html").join(saved(page_templates(pages), "templates"), "page_id", "left")
-    return joined.select("page_id", "url", extract("html", "template").alias("text"))
+    return joined.select("page_id", "url", extract("html", "template.hash", "template.pages").alias("text"))
