@@ -74,14 +74,14 @@ class Element:
     #: Names of elements inside that tell where the article is: h1, main, article.
     around: set[str] = field(default_factory=set)
 
-    def digest(self, found: dict[int, Element], article: bool) -> bytes:
+    def digest(self, found: dict[int, list[Element]], article: bool) -> bytes:
         """Hash of the element with all it holds; `found` collects those that may be template, in an article or a whole page."""
         inside = {} if article and self.tag in RECURRING else found
         parts = (p.digest(inside, article) if isinstance(p, Element) else " ".join(p.split()).encode() for p in self.parts)
         own = hashlib.blake2b(b"\0".join([self.tag.encode(), self.marks.encode(), *parts]), digest_size=8).digest()
         recurring = self.tag in WHOLE or (article and self.tag in RECURRING)
         if not recurring and self.tag not in INLINE and (self.marks or self.tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6")):
-            found[int.from_bytes(own, "big", signed=True)] = self
+            found.setdefault(int.from_bytes(own, "big", signed=True), []).append(self)
         return own
 
     def dropped(self) -> bool:
@@ -162,9 +162,9 @@ def _content(root: Element) -> list[Element]:
     return wrapped if len(_text(wrapped)) > len(_text([root])) else [root]
 
 
-def _elements(articles: list[Element]) -> dict[int, Element]:
+def _elements(articles: list[Element]) -> dict[int, list[Element]]:
     """The elements in an article that may be template, by their hash."""
-    found: dict[int, Element] = {}
+    found: dict[int, list[Element]] = {}
     for article in articles:
         for part in article.parts:
             if isinstance(part, Element):
@@ -179,7 +179,7 @@ def _template(articles: list[Element], template: Mapping[int, int]) -> set[int]:
     are the article, which the site has on several pages.
     """
     gone: set[int] = set()
-    found = sorted(((template[h], id(e)) for h, e in _elements(articles).items() if h in template), reverse=True)
+    found = sorted(((template[h], id(e)) for h, same in _elements(articles).items() if h in template for e in same), reverse=True)
     least = len(_text(articles)) / 2 if found and articles[0].tag != "page" else 0
     for _, level in groupby(found, key=lambda f: f[0]):
         more = gone | {e for _, e in level}
