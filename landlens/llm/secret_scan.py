@@ -42,11 +42,16 @@ BASE_RULES = (
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+"),
 )
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    # The key goes to its END line; without one, only the BEGIN line is certain.
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+        r"(?:[^-]*+(?:-(?!----)[^-]*+){0,100}+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+    ),
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}+"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}+"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+"),
-    Rule("url_login", r"://[A-Za-z0-9._%-]{1,64}+:[A-Za-z0-9._%!$&*+-]{4,64}+@"),
+    Rule("url_login", r"://[A-Za-z0-9._%-]++:[A-Za-z0-9._%!$&*+-]{4,}+@"),
 )
 RULES = BASE_RULES + MORE_RULES
 
