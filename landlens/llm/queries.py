@@ -11,6 +11,7 @@ from landlens.llm import (
     decontamination,
     jaccard,
     neighbours,
+    packing,
     page_text,
     pieces,
     pii,
@@ -18,11 +19,12 @@ from landlens.llm import (
     repeats,
     secret_scan,
     toxicity,
+    whitening,
 )
 from landlens.llm.corpus import in_fold, table
 from landlens.llm.spans import count, listed
 
-PIECE_MODEL = "piece_bpe_32k.model"
+PIECE_MODEL, WORD_TOKENIZER = "piece_bpe_32k.model", "word_bpe_49k.json"
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,3 +125,38 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 nearest other vectors of every vector whose id is divisible by 50."""
     vectors = table(spark, tables_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened components of every vector, with what each explains and how exact they are."""
+    vectors = whitening.fixed_point(table(spark, tables_dir, "embeddings"))
+    model = whitening.fit(vectors, components=16)
+    sums = F.lit(model.sums.tolist()).cast("array<long>")
+    gaps = F.zip_with("x", sums, lambda x, s: x * model.n - s)
+    shares = F.lit((model.variances / model.total).tolist() if model.n else []).cast("array<double>")
+    return (
+        whitening.whitened(vectors, model)
+        .withColumn("deviation", F.aggregate(gaps, F.lit(0).cast("long"), lambda total, g: total + g * g))
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("k", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("k") + 1).alias("component"),
+            F.lit(model.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(shares, F.col("k")).alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def word_tokenizer(folder: str | None = None) -> str:
+    """The tokenizer of words in a folder of tokenizers, by default that of TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document stands in the training sequences."""
+    pieces = packing.packed(table(spark, tables_dir, "documents"), word_tokenizer())
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
