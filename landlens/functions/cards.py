@@ -110,12 +110,19 @@ def area_m2(area_text) -> Column:
     return F.when(run != "", _decimal(run))
 
 
+def _size_body(size_text) -> Column:
+    return F.trim(F.replace(F.replace(_c(size_text), F.lit("KT:"), F.lit("")), F.lit("m"), F.lit("")))
+
+
+def size_given(size_text) -> Column:
+    """The card states a size: more than the site's marks for a missing one ('KT: ---', 'KT: ...')."""
+    return F.coalesce(~_size_body(size_text).isin("", "...", MISSING_MARK), F.lit(False))
+
+
 def size_parts(size_text) -> Column:
     """Width and length parts of a 'KT: w x l m' text (empty parts dropped)."""
-    body = F.trim(F.replace(F.replace(_c(size_text), F.lit("KT:"), F.lit("")), F.lit("m"), F.lit("")))
-    usable = (body != "") & (body != "...") & (body != MISSING_MARK)
-    parts = F.filter(F.transform(F.split(body, "x", -1), lambda p: F.trim(p)), lambda p: p != "")
-    return F.when(usable, parts)
+    parts = F.filter(F.transform(F.split(_size_body(size_text), "x", -1), lambda p: F.trim(p)), lambda p: p != "")
+    return F.when(size_given(size_text), parts)
 
 
 def size_number(parts: Column, i: int) -> Column:
@@ -158,8 +165,12 @@ def price_billions(price_text) -> Column:
 
 
 def number_text(x) -> Column:
-    """Decimal text of a double, with at least one digit after the point (5.0, 0.95)."""
-    return _c(x).cast("string")
+    """Plain decimal text of a double, with at least one digit after the point (5.0, 0.95, 12000000.0)."""
+    text = _c(x).cast("string")
+    # Very large and very small numbers are cast with an exponent; beyond 38 digits they keep it.
+    plain = F.regexp_replace(text.try_cast("decimal(38,12)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    exact = plain.try_cast("double") == _c(x)
+    return F.when(text.contains("E") & exact, plain).otherwise(text)
 
 
 def price_text_out(price_text) -> Column:

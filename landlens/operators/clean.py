@@ -36,6 +36,7 @@ class FilterProfile:
     area_max_incl: float | None = None  # area <= bound
     need_district: bool = False  # district present and not blank
     need_date: bool = False  # posting date valid yyyy-MM-dd
+    given_district: bool = False  # district not null, but it may be blank
 
 
 # One profile per job; the bounds are those each published view has always used.
@@ -43,6 +44,7 @@ MONTH_AVG = FilterProfile(0, 1000, 10, 1000, need_date=True)
 MONTH_MEDIAN = FilterProfile(0, None, 5, None, need_date=True)
 DISTRICT_AVG = FilterProfile(0, 1000, 10, None, need_district=True)
 DISTRICT_COUNT = FilterProfile(need_district=True)
+PRICED_STREAM = FilterProfile(0, None, 5, None, given_district=True)
 
 
 def with_city(df: DataFrame, column: str = "thanh_pho") -> DataFrame:
@@ -67,6 +69,8 @@ def apply_profile(df: DataFrame, profile: FilterProfile) -> DataFrame:
         conds.append(area <= profile.area_max_incl)
     if profile.need_district:
         conds.append(not_blank("quan_huyen"))
+    if profile.given_district:
+        conds.append(F.col("quan_huyen").isNotNull())
     if profile.need_date:
         conds.append(parse_post_date("ngay_dang").isNotNull())
     for c in conds:

@@ -136,8 +136,8 @@ def card_parse_quality(cards: DataFrame) -> DataFrame:
     def present(c):
         return F.col(c).isNotNull() & (F.trim(c) != C.MISSING_MARK)
 
-    def failing(c, parsed_is_null):
-        return F.count_if(present(c) & parsed_is_null)
+    def failing(c, parsed_is_null, given=None):
+        return F.count_if((present(c) if given is None else given) & parsed_is_null)
 
     ref = C.crawl_day("crawled_at")
     return (
@@ -146,7 +146,7 @@ def card_parse_quality(cards: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("cards"),
             failing("date_text", C.date_text_parse("date_text", ref).isNull()).alias("date_failures"),
             failing("area_text", C.area_m2("area_text").isNull()).alias("area_failures"),
-            failing("size_text", C.size_number(size, 1).isNull()).alias("size_failures"),
+            failing("size_text", C.size_number(size, 1).isNull(), C.size_given("size_text")).alias("size_failures"),
             failing("road_text", C.road_width("road_text").isNull()).alias("road_failures"),
             failing("floors_text", C.first_int("floors_text").isNull()).alias("floors_failures"),
             failing(

@@ -105,11 +105,12 @@ def publish_view(view: DataFrame, name: str, out: ViewOutputs) -> bool:
 
 
 def run_view_job(listings: DataFrame, name: str, out: ViewOutputs) -> DataFrame:
-    """Compute one named batch view, publish it, and return what was published."""
+    """Compute one named batch view, publish it, and return what was published, in order; no rows if nothing was."""
     view = VIEW_BUILDERS[name](listings)
-    publish_view(view, name, out)
+    if not publish_view(view, name, out):
+        return view.sparkSession.createDataFrame([], view.schema)
     published = read_written(view.sparkSession, out.view_path, view.schema, "json").select(*view.columns)
-    return published.orderBy(*_order_columns(name))
+    return published.orderBy("city_norm", *_order_columns(name))
 
 
 @dataclass

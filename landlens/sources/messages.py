@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, VariantType
 
 from landlens.schema import LISTING_FIELDS, MESSAGE_LISTING_SCHEMA
 
@@ -18,9 +19,11 @@ NOT_OBJECT = "not_object"
 
 def is_json(value: Column) -> Column:
     """The text is one valid JSON document."""
-    # Inside brackets, one document makes an array of one; text after it or a second one does not.
-    wrapped = F.concat(F.lit("["), value, F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    # Inside an object, followed by a field that the text cannot know, one document leaves exactly these two fields.
+    end = F.md5(value)
+    wrapped = F.concat(F.lit('{"v":'), value, F.lit(',"end":"'), end, F.lit('"}'))
+    whole = (F.size(F.json_object_keys(wrapped)) == 2) & (F.get_json_object(wrapped, "$.end") == end)
+    return F.coalesce(whole, F.lit(False))
 
 
 def is_json_object(value: Column) -> Column:
@@ -45,28 +48,44 @@ def message_validation(messages: DataFrame) -> DataFrame:
     )
 
 
-def listing_struct(value: Column) -> Column:
-    """The listing fields of a message, typed by the declared schema.
+# Text fields are read as variants, which keep the JSON type: a number there is no text.
+_PARSED_SCHEMA = StructType(
+    [
+        StructField(f.name, VariantType() if f.dataType == StringType() else f.dataType)
+        for f in MESSAGE_LISTING_SCHEMA.fields
+    ]
+)
 
-    A field of an unfit JSON type is null and the rest of the record is kept;
-    a value that is not a JSON object gives a null struct.
+
+def _typed_field(field: StructField) -> Column:
+    """A listing field of the parsed message; null if its JSON type does not fit."""
+    value = F.col(f"_parsed.{field.name}")
+    if field.dataType == StringType():
+        value = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    elif field.dataType == DoubleType():
+        # The reader also takes the texts "NaN" and "Infinity" for numbers.
+        value = F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
+    return value.alias(field.name)
+
+
+def with_listing_fields(messages: DataFrame) -> DataFrame:
+    """The messages with the typed listing fields in place of their value.
+
+    A field that is missing or of an unfit JSON type is null and the rest of the
+    record is kept; a value that is not a JSON object leaves all fields null.
     """
-    parsed = F.from_json(value, MESSAGE_LISTING_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.when(is_json_object(value), parsed)
+    value = F.col("value")
+    parsed = F.when(is_json_object(value), F.from_json(value, _PARSED_SCHEMA, {"mode": "PERMISSIVE"}))
+    others = [c for c in messages.columns if c != "value"]
+    return messages.select(*others, parsed.alias("_parsed")).select(
+        *others, *[_typed_field(f) for f in MESSAGE_LISTING_SCHEMA.fields]
+    )
 
 
 def parse_listing_messages(messages: DataFrame) -> DataFrame:
     """Typed listing columns per message with a non-null value."""
-    return (
-        messages.filter(F.col("value").isNotNull())
-        .select(
-            "partition",
-            "offset",
-            F.col("timestamp").alias("kafka_timestamp"),
-            listing_struct(F.col("value")).alias("_l"),
-        )
-        .select("partition", "offset", "kafka_timestamp", *[F.col(f"_l.{f}").alias(f) for f in LISTING_FIELDS])
-    )
+    rows = messages.filter(F.col("value").isNotNull()).select("partition", "offset", "timestamp", "value")
+    return with_listing_fields(rows).withColumnRenamed("timestamp", "kafka_timestamp")
 
 
 def resent_messages(messages: DataFrame) -> DataFrame:
