@@ -78,12 +78,13 @@ def apply_profile(df: DataFrame, profile: FilterProfile) -> DataFrame:
     return df
 
 
-def typed_listings(listings: DataFrame) -> DataFrame:
+def typed_listings(listings: DataFrame, *more: str) -> DataFrame:
     """Listings of the two cities, typed, defaults filled, filtered for analysis.
 
     Area, price, width and length become single precision (text gives null);
     missing widths, lengths, floors and bedrooms become 0 and missing street
-    and ward 'Unknown'. Keeps 0 < price < 100 and 10 <= area < 1000.
+    and ward 'Unknown'. Keeps 0 < price < 100 and 10 <= area < 1000. `more`
+    names columns that are carried along.
     """
     typed = with_city(listings).select(
         "ngay_dang",
@@ -101,6 +102,7 @@ def typed_listings(listings: DataFrame) -> DataFrame:
         as_float("gia_ban").alias("gia_ban"),
         "landed_at",
         "city_norm",
+        *more,
     )
     return typed.filter(
         (F.col("gia_ban") > 0)

@@ -6,7 +6,7 @@ small result. Repeated rows count, as they always have in these views.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landlens.functions.listing import (
@@ -117,6 +117,31 @@ def month_listing_volume(listings: DataFrame) -> DataFrame:
     )
 
 
+def serving_district_view(batch: DataFrame, stream: DataFrame) -> DataFrame:
+    """Current mean price per m2 by city and raw district, from history and what arrived since.
+
+    Both hold listing fields: the landed rows up to the last batch run, and the
+    typed messages from then on. Each is summed on its own, and only the sums
+    meet, so the history's part can be stored. Columns: rows of each part, the
+    mean of the history, and the mean over both, in which each row weighs the same.
+    """
+
+    def sums(rows: DataFrame, part: str) -> DataFrame:
+        kept = _ppm2(apply_profile(with_city(rows), DISTRICT_AVG)).groupBy("city_norm", "quan_huyen")
+        return kept.agg(F.count(F.lit(1)).alias("n"), F.sum("ppm2").alias("total")).withColumn("part", F.lit(part))
+
+    def of(part: str, column: str) -> Column:
+        return F.sum(F.when(F.col("part") == part, F.col(column)))
+
+    merged = sums(batch, "batch").unionByName(sums(stream, "stream")).groupBy("city_norm", "quan_huyen")
+    return merged.agg(
+        F.coalesce(of("batch", "n"), F.lit(0)).alias("batch_count"),
+        F.coalesce(of("stream", "n"), F.lit(0)).alias("stream_count"),
+        (of("batch", "total") / of("batch", "n")).alias("batch_gia_tb_m2_trieu"),
+        (F.sum("total") / F.sum("n")).alias("gia_tb_m2_trieu"),
+    ).orderBy("city_norm", F.desc("gia_tb_m2_trieu"))
+
+
 def district_avg_price_typed(rows: DataFrame) -> DataFrame:
     """District mean price per m2 over typed listing rows (numeric price and area).
 

@@ -23,7 +23,7 @@ from landlens.operators import views as V
 from landlens.operators.clean import clean_listings
 from landlens.session import run_dir
 from landlens.sinks import index_targets, write_per_key, write_result, write_view
-from landlens.sources.tables import read_written
+from landlens.sources.written import read_written
 
 # Row order inside each published file of a view (after the city): column, descending.
 VIEW_ORDERS = {
@@ -147,16 +147,17 @@ def analyse(clean: DataFrame, indicators: DataFrame) -> Analyses:
     )
 
 
-def keep_clean_table(spark: SparkSession, clean: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the clean table once as Parquet in the shared folder and read it back.
+def keep_table(table: DataFrame, path: str | None = None) -> DataFrame:
+    """Write a table once as Parquet in the shared folder and read it back.
 
     The table is computed once (a reliable checkpoint of an unpersisted plan
     would compute it twice), survives executor loss, cuts the lineage, and
-    lets every analysis read only the columns it needs.
+    lets every reader take only the columns it needs.
     """
-    path = path or os.path.join(run_dir(spark, "clean_listings"), "table")
-    clean.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    spark = table.sparkSession
+    path = path or os.path.join(run_dir(spark, "table"), "rows")
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def _label_month(col: str) -> F.Column:
@@ -207,7 +208,7 @@ def comprehensive_analysis(
     """
     if listings.isEmpty():
         return None
-    clean = keep_clean_table(spark, clean_listings(listings), os.path.join(out_dir, "clean_listings"))
+    clean = keep_table(clean_listings(listings), os.path.join(out_dir, "clean_listings"))
     res = analyse(clean, indicators)
     write_analyses(res, out_dir)
     report = A.summary_report(res.summary).persist(StorageLevel.MEMORY_AND_DISK)

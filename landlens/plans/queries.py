@@ -8,33 +8,40 @@ and return their main result as a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from landlens.operators import analysis as A
+from landlens.functions.cards import number_text
 from landlens.operators import extract as E
+from landlens.operators import properties as P
 from landlens.operators import quality as Q
 from landlens.operators import views as V
 from landlens.operators.clean import clean_listings
 from landlens.plans import batch as B
-from landlens.schema import LANDED_COLUMNS, LANDED_LISTING_SCHEMA, LISTING_FIELDS
+from landlens.plans.month_views import add_landed_dates, month_view
+from landlens.plans.view_versions import current_view, publish_version
+from landlens.schema import LANDED_COLUMNS, LANDED_LISTING_SCHEMA, LISTING_FIELDS, MESSAGE_SCHEMA
 from landlens.session import run_dir
-from landlens.sinks import BULK_INDEX_NAME, bulk_load, write_result
+from landlens.sinks import BULK_INDEX_NAME, bulk_load, write_json_array_documents
 from landlens.sources import messages as M
 from landlens.sources.tables import (
     indicator_months,
+    read_batch_view,
     read_cards,
     read_indicators,
     read_landed,
     read_listings,
     read_messages,
-    read_written,
     table_path,
     write_landing_area,
 )
+from landlens.sources.written import read_written
 from landlens.streaming import streams as S
 
 
@@ -151,7 +158,7 @@ def indicator_months_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market summary; the clean table feeds three parts, so it is built once and kept."""
-    clean = B.keep_clean_table(spark, _clean(spark, tables_dir))
+    clean = B.keep_table(_clean(spark, tables_dir))
     return A.market_summary(clean, A.district_hotspots(clean), A.market_cycle(clean))
 
 
@@ -302,7 +309,7 @@ def extract_listing_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract listings from cards; write them as JSON array documents and the rejects."""
     base = run_dir(spark, "extract_listing_cards")
     cards = _cards(spark, tables_dir)
-    listings = E.extract_listing_cards(cards)
+    listings = B.keep_table(E.extract_listing_cards(cards), os.path.join(base, "table"))
     write_json_array_documents(listings.drop(*E.CARD_ID), os.path.join(base, "listings"))
     E.rejected_cards(cards).write.mode("overwrite").parquet(os.path.join(base, "rejects"))
     return listings
@@ -368,6 +375,7 @@ def landed_district_avg_price(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def combined_listing_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records, parsed stream messages and extracted cards as one tagged set."""
+    numbers = ("gia_ban", "chieu_ngang", "chieu_dai")
     landed = _listings(spark, tables_dir).select(*LISTING_FIELDS, F.lit("landed").alias("source"))
     parsed = M.parse_listing_messages(read_messages(spark, tables_dir))
     any_field = F.lit(False)
@@ -375,7 +383,7 @@ def combined_listing_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
         any_field = any_field | F.col(f).isNotNull()
     stream = parsed.filter(any_field).select(
         *[
-            (F.col(f).cast("string") if f in ("gia_ban", "chieu_ngang", "chieu_dai") else F.col(f)).alias(f)
+            (number_text(f) if f in numbers else F.col(f)).alias(f)
             for f in LISTING_FIELDS
         ],
         F.lit("stream").alias("source"),
@@ -386,6 +394,52 @@ def combined_listing_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.unionByName(stream).unionByName(crawl)
 
 
+def unified_property_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each property on offer once, with its postings in each of the three feeds."""
+    combined = combined_listing_sources(spark, tables_dir)
+    return P.property_register(combined.withColumn("landed_at", F.lit(None).cast("timestamp")))
+
+
+def property_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Properties posted again at another price, with their first and latest price."""
+    return P.property_price_changes(_listings(spark, tables_dir))
+
+
+# ---- views that follow new data ------------------------------------------
+
+
+def _utc(*when: int) -> dt.datetime:
+    return dt.datetime(*when, tzinfo=dt.timezone.utc)
+
+
+def serving_district_view(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = _utc(2025, 6, 8)) -> DataFrame:
+    """District prices from the listings landed before the last batch run and the messages sent since."""
+    history = _listings(spark, tables_dir).filter(F.col("landed_at") < F.lit(cutoff))
+    recent = read_messages(spark, tables_dir).filter(F.col("timestamp") >= F.lit(cutoff))
+    return V.serving_district_view(history, M.parse_listing_messages(recent))
+
+
+def incremental_month_views(
+    spark: SparkSession, tables_dir: str, runs: tuple[dt.date | None, ...] = (dt.date(2024, 1, 1), dt.date(2025, 1, 1), None)
+) -> DataFrame:
+    """Monthly prices, brought up to date in several runs that each read only what landed since the last one."""
+    stored = run_dir(spark, "month_views")
+    for until in runs:
+        add_landed_dates(_listings(spark, tables_dir), stored, until)
+    return month_view(spark, stored)
+
+
+def publish_view_versions(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = _utc(2025, 6, 1)) -> DataFrame:
+    """Publish the district view before and after new listings land; returns what an early and a late reader find."""
+    base, listings = run_dir(spark, "district_view_versions"), _listings(spark, tables_dir)
+    found = []
+    for version, rows in ((1, listings.filter(F.col("landed_at") < F.lit(cutoff))), (2, listings)):
+        if publish_version(V.district_avg_price(rows), base, version):
+            found.append(current_view(spark, base).withColumn("version", F.lit(version)))
+    views = reduce(DataFrame.unionByName, found, current_view(spark, base).limit(0).withColumn("version", F.lit(0)))
+    return views.select("version", "city_norm", "quan_huyen", "gia_tb_m2_trieu")
+
+
 # ---- streams -------------------------------------------------------------
 
 
@@ -401,9 +455,7 @@ def _district_view(spark, d):
     base = run_dir(spark, "district_view")
     out = B.ViewOutputs.below(base, "district_avg_price")
     B.run_view_job(_listings(spark, d), "district_avg_price", out)
-    from landlens.sources.tables import read_batch_view
-
-    return out.view_path, read_batch_view(spark, out.view_path)
+    return read_batch_view(spark, out.view_path)
 
 
 def stream_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -415,12 +467,12 @@ def stream_district_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_price_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, view = _district_view(spark, tables_dir)
+    view = _district_view(spark, tables_dir)
     return _run_to_table(spark, S.stream_price_alerts(_message_stream(spark, tables_dir), view), "stream_alerts")
 
 
 def stream_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, view = _district_view(spark, tables_dir)
+    view = _district_view(spark, tables_dir)
     alerts = S.stream_price_alerts(_message_stream(spark, tables_dir), view)
     return _run_to_table(spark, S.stream_alert_counts(alerts), "stream_alert_counts")
 
@@ -435,37 +487,34 @@ def stream_quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.parquet(out)
 
 
+def stream_deduplicated_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing messages, each value passed on once; a restart passes none on again."""
+    base = run_dir(spark, "stream_deduplicated")
+    out, ckpt = os.path.join(base, "messages"), S.checkpoint_path(base, "messages")
+    for _ in range(2):
+        once = S.deduplicated_stream(_message_stream(spark, tables_dir))
+        S.start_sink(once, "parquet", ckpt, path=out, available_now=True).awaitTermination()
+    return read_written(spark, out, MESSAGE_SCHEMA)
+
+
 def stream_price_alerts_refreshed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    view_path, _ = _district_view(spark, tables_dir)
+    """Price alerts against the latest published version of the district view, asked for every micro-batch."""
     base = run_dir(spark, "stream_alerts_refreshed")
+    versions = os.path.join(base, "views")
+    publish_version(V.district_avg_price(_listings(spark, tables_dir)), versions, 1)
     out = os.path.join(base, "alerts")
 
     def write_batch(alerts: DataFrame, batch_id: int) -> None:
         alerts.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
     q = S.start_refreshing_alerts(
-        spark, _message_stream(spark, tables_dir), view_path, write_batch,
+        spark, _message_stream(spark, tables_dir), lambda: current_view(spark, versions), write_batch,
         S.checkpoint_path(base, "alerts"), available_now=True,
     )
     q.awaitTermination()
     return _all_batches(spark, out, ALERTS_DDL)
 
 
-def stream_late_message_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = run_dir(spark, "stream_late_audit")
-    out = os.path.join(base, "audit")
-
-    def write_batch(counts: DataFrame, batch_id: int) -> None:
-        counts.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
-
-    q = S.start_late_message_audit(
-        spark, _message_stream(spark, tables_dir, files_per_trigger=1), write_batch,
-        S.checkpoint_path(base, "audit"), available_now=True,
-    )
-    q.awaitTermination()
-    return _all_batches(spark, out, AUDIT_DDL)
-
-
 def _all_batches(spark, path, ddl):
     """The rows of all batch=N folders below a path."""
     schema = StructType.fromDDL(ddl)
@@ -477,35 +526,3 @@ ALERTS_DDL = (
     "quan_huyen string, thanh_pho_norm string, dien_tich double, gia_ban double, "
     "gia_tren_m2_moi double, gia_tham_chieu_m2 double, phan_tram_chenh_lech double"
 )
-AUDIT_DDL = (
-    "batch_id bigint, window_start timestamp, window_end timestamp, city_norm string, late_messages bigint"
-)
-
-
-# ---- JSON array documents --------------------------------------------------
-
-
-def write_json_array_documents(df: DataFrame, path: str) -> None:
-    """Write rows as JSON array documents, one document per output file.
-
-    Each partition becomes one file holding `[row, row, ...]`, readable with
-    the multi-line JSON reader; partitions stream through one row at a time.
-    """
-    lines = df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("j"))
-
-    def frame(batches):
-        import pandas as pd
-
-        first = True
-        for b in batches:
-            if b.empty:
-                continue
-            prefix = pd.Series([","] * len(b))
-            if first:
-                prefix.iloc[0] = "["
-                first = False
-            yield pd.DataFrame({"value": prefix.values + b["j"].values})
-        if not first:
-            yield pd.DataFrame({"value": ["]"]})
-
-    lines.mapInPandas(frame, "value string").write.mode("overwrite").text(path)

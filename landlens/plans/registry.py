@@ -2,74 +2,16 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landlens.plans import queries as Q
+from landlens.plans import queries
 
+#: Every public function of the jobs' module; a function that is called like what it wraps ends in _table.
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "comprehensive_analysis": Q.comprehensive_analysis,
-    "clean_listings": Q.clean_listings_table,
-    "price_trend": Q.price_trend,
-    "district_momentum": Q.district_momentum,
-    "momentum_calendar_months": Q.momentum_calendar_months,
-    "seasonality": Q.seasonality,
-    "district_hotspots": Q.district_hotspots,
-    "top_hotspots": Q.top_hotspots,
-    "market_cycle": Q.market_cycle,
-    "market_cycle_full_frame": Q.market_cycle_full_frame,
-    "month_avg_price": Q.month_avg_price,
-    "month_median_price": Q.month_median_price,
-    "district_avg_price": Q.district_avg_price,
-    "district_listing_count": Q.district_listing_count,
-    "district_price_profile": Q.district_price_profile,
-    "price_outlier_probe": Q.price_outlier_probe,
-    "run_all_batch": Q.run_all_batch,
-    "bulk_load_view": Q.bulk_load_view,
-    "landed_district_avg_price": Q.landed_district_avg_price,
-    "read_landed_range": Q.read_landed_range,
-    "extract_listing_cards": Q.extract_listing_cards,
-    "incremental_card_ingest": Q.incremental_card_ingest,
-    "extract_card_dates": Q.extract_card_dates,
-    "extract_card_addresses": Q.extract_card_addresses,
-    "extract_card_measures": Q.extract_card_measures,
-    "extract_card_prices": Q.extract_card_prices,
-    "card_parse_quality": Q.card_parse_quality,
-    "indicator_correlation": Q.indicator_correlation,
-    "price_with_indicators": Q.price_with_indicators,
-    "indicator_months": Q.indicator_months_table,
-    "market_summary": Q.market_summary,
-    "parse_listing_messages": Q.parse_listing_messages,
-    "message_validation": Q.message_validation,
-    "publish_listings": Q.publish_listings,
-    "land_message_stream": Q.land_message_stream,
-    "district_monthly_stats": Q.district_monthly_stats,
-    "district_median_price": Q.district_median_price,
-    "district_latest_price": Q.district_latest_price,
-    "month_listing_volume": Q.month_listing_volume,
-    "year_over_year_change": Q.year_over_year_change,
-    "lot_shape_profile": Q.lot_shape_profile,
-    "parking_price_gap": Q.parking_price_gap,
-    "floors_price_profile": Q.floors_price_profile,
-    "card_district_avg_price": Q.card_district_avg_price,
-    "combined_listing_sources": Q.combined_listing_sources,
-    "city_coverage": Q.city_coverage,
-    "city_name_variants": Q.city_name_variants,
-    "district_name_variants": Q.district_name_variants,
-    "listing_validation_report": Q.listing_validation_report,
-    "quarantine_invalid_listings": Q.quarantine_invalid_listings,
-    "exact_duplicate_listings": Q.exact_duplicate_listings,
-    "relisted_listings": Q.relisted_listings,
-    "late_landed_listings": Q.late_landed_listings,
-    "indicator_validation": Q.indicator_validation,
-    "resent_messages": Q.resent_messages,
-    "card_latest_versions": Q.card_latest_versions,
-    "stream_price_alerts_refreshed": Q.stream_price_alerts_refreshed,
-    "stream_alert_counts": Q.stream_alert_counts,
-    "stream_quarantine_messages": Q.stream_quarantine_messages,
-    "stream_late_message_audit": Q.stream_late_message_audit,
-    "stream_listing_counts": Q.stream_listing_counts,
-    "stream_district_median": Q.stream_district_median,
-    "stream_price_alerts": Q.stream_price_alerts,
+    name.removesuffix("_table"): job
+    for name, job in vars(queries).items()
+    if inspect.isfunction(job) and job.__module__ == queries.__name__ and not name.startswith("_")
 }

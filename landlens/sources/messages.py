@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, VariantType
 
+from landlens.functions.variants import text_of
 from landlens.schema import LISTING_FIELDS, MESSAGE_LISTING_SCHEMA
 
 NULL_VALUE = "null_value"
@@ -61,7 +62,7 @@ def _typed_field(field: StructField) -> Column:
     """A listing field of the parsed message; null if its JSON type does not fit."""
     value = F.col(f"_parsed.{field.name}")
     if field.dataType == StringType():
-        value = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+        value = text_of(value)
     elif field.dataType == DoubleType():
         # The reader also takes the texts "NaN" and "Infinity" for numbers.
         value = F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from landlens.functions.listing import month_from_label, utc_date
+from landlens.ledger import Ledger
 from landlens.schema import (
     CARD_SCHEMA,
     DISTRICT_VIEW_SCHEMA,
@@ -20,6 +23,7 @@ from landlens.schema import (
     LANDED_LISTING_SCHEMA,
     MESSAGE_SCHEMA,
 )
+from landlens.sources.written import read_written
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -59,14 +63,41 @@ def read_listings_json(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_written(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
-    """Rows that a job wrote below a path on any file system; none if it had nothing to write."""
-    try:
-        return spark.read.schema(schema).format(fmt).load(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+#: Folder of a landing area that holds the merged files of compacted days; readers of all files pass over it.
+MERGED = "_merged"
+
+_LANDED_BY_DAY = StructType([*LANDED_LISTING_SCHEMA.fields, StructField("landing_date", DateType())])
+
+
+def from_landing_area(
+    spark: SparkSession,
+    base: str,
+    read: Callable[[str, str], DataFrame],
+    from_date: str | None = None,
+    to_date: str | None = None,
+) -> DataFrame | None:
+    """What `read(root, path)` finds in the files that count for a range of days, with their landing_date.
+
+    Days that were compacted come from their merged files, the others from the
+    files they landed in. With both ends given, each path is a pattern that
+    names just the day folders of the range, so an area holding years of days is
+    not listed in full for a short range. None if the range has no day.
+    """
+    parts = dict(Ledger(spark, os.path.join(base, MERGED)).folders())
+    merged = [d for days in parts.values() for d in days]
+    parts = {folder: [d for d in days if (from_date or d) <= d <= (to_date or d)] for folder, days in parts.items()}
+    found = []
+    if from_date and to_date:
+        start, end = dt.date.fromisoformat(from_date), dt.date.fromisoformat(to_date)
+        days = [str(start + dt.timedelta(days=i)) for i in range((end - start).days + 1)]
+        parts[base] = [d for d in days if d not in merged]
+    else:
+        rows, day = read(base, base), F.col("landing_date").cast("string")
+        found.append(rows.filter(~day.isin(merged) & day.between(from_date or "0", to_date or "9")) if merged or from_date or to_date else rows)
+    for root, days in parts.items():
+        if days:
+            found.append(read(root, os.path.join(root, f"landing_date={{{','.join(days)}}}")))
+    return reduce(DataFrame.unionByName, found) if found else None
 
 
 def read_landed(
@@ -78,34 +109,14 @@ def read_landed(
     """Listing records of a landing area laid out as base/landing_date=YYYY-MM-DD/.
 
     The date filter is on the partition column, so only the folders of the
-    requested days are read (partition pruning). With both ends given, the
-    reader is handed a pattern naming just those day folders, so a landing
-    area holding years of days is not listed in full for a short range.
+    requested days are read (partition pruning).
     """
-    reader = spark.read.schema(LANDED_LISTING_SCHEMA).option("basePath", base)
-    path = base
-    if from_date is not None and to_date is not None:
-        start, end = dt.date.fromisoformat(from_date), dt.date.fromisoformat(to_date)
-        if end < start:
-            return _empty_landed(spark)
-        days = ",".join(str(start + dt.timedelta(days=i)) for i in range((end - start).days + 1))
-        path = os.path.join(base, f"landing_date={{{days}}}")
-    try:
-        df = reader.json(path)
-    except AnalysisException as e:
-        if path == base or e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return _empty_landed(spark)
-    if from_date is not None:
-        df = df.filter(F.col("landing_date") >= F.lit(from_date).cast("date"))
-    if to_date is not None:
-        df = df.filter(F.col("landing_date") <= F.lit(to_date).cast("date"))
-    return df
 
+    def read(root: str, path: str) -> DataFrame:
+        return read_written(spark, path, _LANDED_BY_DAY, "json", basePath=root)
 
-def _empty_landed(spark: SparkSession) -> DataFrame:
-    schema = StructType([*LANDED_LISTING_SCHEMA.fields, StructField("landing_date", DateType())])
-    return spark.createDataFrame([], schema)
+    rows = from_landing_area(spark, base, read, from_date, to_date)
+    return spark.createDataFrame([], _LANDED_BY_DAY) if rows is None else rows
 
 
 def read_landed_dated_folders(spark: SparkSession, base: str, from_date: str, to_date: str) -> DataFrame:

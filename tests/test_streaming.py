@@ -7,8 +7,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from landlens.plans.queries import write_json_array_documents
 from landlens.schema import LISTING_FIELDS, MESSAGE_LISTING_SCHEMA
+from landlens.sinks import write_json_array_documents
 from landlens.sources.messages import listing_messages_out, message_validation
 from landlens.sources.tables import read_listings_json
 from landlens.streaming import streams as S
@@ -136,13 +136,16 @@ def test_late_audit_reports_what_the_counts_drop(spark):
     write_batch_file(spark, src, "c", [msg(0, 3, 2), msg(0, 4, 33), msg(0, 5, 1, city="Hồ Chí Minh")], 3)
     out = os.path.join(base, "out")
 
-    def write_batch(df, batch_id):
-        df.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+    def audited():
+        stream = S.read_message_stream(spark, "parquet", path=src, files_per_trigger=1)
+        run(S.start_late_message_audit(spark, stream, out, os.path.join(base, "ck"), available_now=True))
+        return sorted((r.batch_id, r.city_norm, r.window_start.minute, r.late_messages) for r in S.late_messages(spark, out).collect())
 
-    stream = S.read_message_stream(spark, "parquet", path=src, files_per_trigger=1)
-    run(S.start_late_message_audit(spark, stream, write_batch, os.path.join(base, "ck"), available_now=True))
-    got = sorted((r.city_norm, r.window_start.minute, r.late_messages) for r in spark.read.parquet(out).collect())
-    assert got == [("HaNoi", 0, 1), ("HoChiMinh", 0, 1)]
+    first = [(2, "HaNoi", 0, 1), (2, "HoChiMinh", 0, 1)]
+    assert audited() == first
+    # After a stop the audit still knows how late it was; 10:31 lies in a window that closes at 10:35.
+    write_batch_file(spark, src, "d", [msg(0, 6, 4), msg(0, 7, 21), msg(0, 8, 31)], 4)
+    assert audited() == [*first, (3, "HaNoi", 0, 1), (3, "HaNoi", 20, 1)]
 
 
 def test_dated_folder_landing_area_reads_only_the_range(spark):
