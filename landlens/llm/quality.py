@@ -10,6 +10,7 @@ a linear model with hinge loss to them.
 
 from __future__ import annotations
 
+import hashlib
 import operator
 import re
 from collections import Counter
@@ -27,6 +28,8 @@ from landlens.llm.corpus import label_sample
 SAMPLE_DOCS = 10_000
 #: Shares of a text's words from which an n-gram counts as an indicator of that level.
 LEVELS = (0.02, 0.1, 0.3, 0.6)
+#: Characters from which an n-gram goes by its digest.
+LONG_NAME = 100
 #: Penalty of a margin error, and passes over the sample.
 COST, PASSES = 1.0, 30
 
@@ -52,7 +55,9 @@ def indicators(text: str | None) -> list[str]:
         if n < max(2, LEVELS[0] * len(words)):
             break
         name = " ".join(gram) if isinstance(gram, tuple) else gram
-        out += [f"{name[:24]}\t{k}" for k, level in enumerate(LEVELS) if n >= level * len(words)]
+        if len(name) > LONG_NAME:  # as forms of whole encoded files are
+            name = hashlib.sha256(name.encode("utf-8", "replace")).hexdigest()
+        out += [f"{name}\t{k}" for k, level in enumerate(LEVELS) if n >= level * len(words)]
     return out
 
 
