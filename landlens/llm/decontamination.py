@@ -72,17 +72,22 @@ class _Text:
     names: np.ndarray
     tokens: list[str]
     at: np.ndarray
+    #: Words that begin and end a sentence or line; a number before the first one does not count.
+    opens: np.ndarray
+    closes: np.ndarray
 
     @classmethod
     def of(cls, text: str, words: _Words) -> _Text:
         tokens = _TOKEN.findall(text)
         codes = np.fromiter(map(words.__getitem__, tokens), dtype=np.int64, count=len(tokens))
-        before = np.concatenate([[_END], codes[:-1]])
+        before, after = np.concatenate([[_END], codes[:-1]]), np.concatenate([codes[1:], [_END]])
         at = np.flatnonzero(codes & _END == 0)
-        codes, before = codes[at], before[at]
+        codes, before, closes = codes[at], before[at], after[at] & _END > 0
+        opens = before & _END > 0
+        opens |= np.concatenate([[False], (opens & (codes & _DIGITS > 0))[:-1]]) if len(at) else opens
         plain, unit = codes // 16, (codes & _UNIT > 0) & (before & _DIGITS > 0)
         kinds = np.where(codes & _DIGITS > 0, NUMBER, np.where(unit, UNIT, plain))
-        return cls(plain, kinds, (codes & _CAPITAL > 0) & (before & _END == 0) & ~unit, tokens, at)
+        return cls(plain, kinds, (codes & _CAPITAL > 0) & (before & _END == 0) & ~unit, tokens, at, opens, closes)
 
     def words(self) -> list[str]:
         return [self.tokens[k].casefold() for k in self.at.tolist()]
@@ -195,7 +200,12 @@ class Benchmark:
         if not text or not self.items:
             return []
         read = _Text.of(text, words)
-        plain = np.concatenate([index.find(_sums(read.plain, size)) for size, index in self.plain.items()], axis=1)
+        found = {size: index.find(_sums(read.plain, size)) for size, index in self.plain.items()}
+        for size in found.keys() - {self.width}:
+            # A few words stand in many texts by chance: they have to be a sentence or line of their own.
+            at = found[size][2]
+            found[size] = found[size][:, read.opens[at] & read.closes[at + size - 1]]
+        plain = np.concatenate(list(found.values()), axis=1)
         templates = self._as_templates(read)
         both = np.concatenate([plain, templates], axis=1)
         if not both.shape[1]:
