@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -43,6 +44,11 @@ MARKS = frozenset(
 )
 #: Those of them whose elements often hold articles that are not the page's own.
 OTHERS = frozenset("comment comments disqus related replies respond".split())
+#: Words that say what a marked element is made of: "share-buttons" is for sharing, "related-work" may be a chapter.
+PLACES = frozenset(
+    "area bar block body bottom box button buttons container content footer form header icon icons inner item items left "
+    "link links list main outer panel post posts right section signup title top widget widgets wrap wrapper".split()
+)
 #: Elements that hold the article whatever they are marked as.
 WHOLE = frozenset("page html body main article".split())
 #: Elements that recur in articles without being template, and all they hold.
@@ -58,9 +64,12 @@ ENDS = {
     "option": ({"option"}, {"select"}),
 }
 
-_PART = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: Quotes hold a value, and any > in it, only right after an equals sign.
+_PART = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>""", re.S)
 _RAW = {t: re.compile(rf"</{t}\b[^>]*>", re.I) for t in ("script", "style", "textarea", "title", "noscript", "template", "iframe")}
-_MARKED = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
+#: Elements inside each other that are told apart, as in browsers; what lies deeper belongs to the last of them.
+MAX_DEPTH = 200
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -88,16 +97,35 @@ class Element:
         """Whether its name or its marks say that it is no part of the article."""
         return self.tag in DROPPED or (bool(_marks(self.marks)) and not self.around & {"h1", "main"} and self.tag not in ("html", "body"))
 
+    def dropped_inside(self) -> bool:
+        """The same for an element in an article, where a single word of a longer name says little."""
+        return self.dropped() and (self.tag in DROPPED or _only_marks(self.marks))
+
 
 @lru_cache(10_000)
 def _marks(marks: str) -> frozenset[str]:
     return MARKS.intersection(w.lower() for w in _WORDS.findall(marks))
 
 
+@lru_cache(10_000)
+def _only_marks(marks: str) -> bool:
+    """Whether some name is made of marking words and places alone."""
+    names = ([w.lower() for w in _WORDS.findall(name)] for name in marks.split())
+    return any(MARKS.intersection(words) and (MARKS | PLACES).issuperset(words) for words in names)
+
+
+def _marking(attributes: str) -> str:
+    """The values of class, id and role."""
+    if "=" not in attributes:
+        return ""
+    return " ".join(v.strip("\"'") for name, v in _ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id", "role"))
+
+
 def parse(page: str) -> Element:
     """Tree of a page; tags left open end where their parent does, and paragraphs where a block begins."""
     root = Element("page")
     stack, at = [root], 0
+    deeper: Counter[str] = Counter()
     while (m := _PART.search(page, at)) is not None:
         if m.start() > at:
             stack[-1].parts.append(entities.unescape(page[at : m.start()]))
@@ -106,6 +134,10 @@ def parse(page: str) -> Element:
             continue
         tag = m[2].lower()
         if m[1]:
+            if deeper[tag]:
+                deeper[tag] -= 1
+                stack[-1].parts.append(Element(tag))
+                continue
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
             if depth and not (tag in INLINE and any(e.tag not in INLINE for e in stack[depth + 1 :])):
                 del stack[depth:]
@@ -122,7 +154,7 @@ def parse(page: str) -> Element:
                 if stack[k].tag in ended:
                     del stack[k:]
                     break
-        element = Element(tag, " ".join(v.strip("\"'") for _, v in _MARKED.findall(m[3])))
+        element = Element(tag, _marking(m[3]))
         stack[-1].parts.append(element)
         if tag in ("h1", "main", "article") and not any(e.tag in DROPPED for e in stack):
             for e in stack:
@@ -131,7 +163,10 @@ def parse(page: str) -> Element:
             end = _RAW[tag].search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID and not m[3].endswith("/"):
-            stack.append(element)
+            if len(stack) < MAX_DEPTH:
+                stack.append(element)
+            else:
+                deeper[tag] += 1
     tail = page[at:]
     stack[-1].parts.append(entities.unescape(tail if "<" not in tail else tail[: tail.rindex("<")]))
     return root
@@ -192,6 +227,7 @@ def _template(articles: list[Element], template: Mapping[int, int]) -> set[int]:
 def _text(articles: list[Element], gone: set[int] | frozenset[int] = frozenset()) -> str:
     """Text of some elements, one block a line, without the elements whose id() is in `gone`."""
     blocks, line = [], []
+    inside = bool(articles) and articles[0].tag != "page"
 
     def read(element: Element) -> None:
         if id(element) in gone or (element.tag == "header" and articles[0].tag == "page"):
@@ -204,7 +240,7 @@ def _text(articles: list[Element], gone: set[int] | frozenset[int] = frozenset()
         for part in element.parts:
             if not isinstance(part, Element):
                 line.append(part)
-            elif not part.dropped():
+            elif not (part.dropped_inside() if inside else part.dropped()):
                 read(part)
         if block:
             close()
