@@ -23,6 +23,8 @@ DIRECTIONS = 16
 #: Chance that a true neighbour is found before the search ends.
 CONFIDENCE = 0.97
 SHARD, BLOCK, LEAF = 20_000, 5_000, 128
+#: Decimals of a cosine that tell two apart; scaled copies of a vector differ in later ones by rounding.
+DECIMALS = 12
 
 
 def chi_square_quantile(p: float, degrees: int) -> float:
@@ -60,7 +62,7 @@ class Shard:
         ends = np.r_[first[1:], len(ids)]
         # Equal vectors are equally near, so only the smallest ids can be among the k nearest.
         self.ids = [ids[a : min(b, a + k + 1)] for a, b in zip(first, ends, strict=True)]
-        self.vectors, self.k = vectors[first], k
+        self.vectors, self.k, self.least = vectors[first], k, ids[first]
         self.norms = np.sqrt((self.vectors * self.vectors).sum(axis=1))
         directions = np.random.default_rng(7).standard_normal((vectors.shape[1], DIRECTIONS))
         self.directions, points = directions, self.vectors / self.norms[:, None] @ directions
@@ -77,15 +79,15 @@ class Shard:
         gaps = (gaps * gaps).sum(axis=1)
         rows, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
         for leaf in np.argsort(gaps):
-            if len(rows) > self.k and gaps[leaf] >= self.limit * max(2 - 2 * scores.min(), 0):
+            if len(rows) > self.k and gaps[leaf] > self.limit * (max(2 - 2 * scores.min(), 0) + 10**-DECIMALS):
                 break
             near = self.leaves[leaf]
             score = (self.vectors[near] * query).sum(axis=1) / (self.norms[near] * norm)
             rows, scores = np.r_[rows, near], np.r_[scores, score]
-            best = np.argsort(-scores, kind="stable")[: self.k + 1]
+            best = np.lexsort((self.least[rows], -scores.round(DECIMALS)))[: self.k + 1]
             rows, scores = rows[best], scores[best]
         found = [(s, i) for s, r in zip(scores.tolist(), rows.tolist(), strict=True) for i in self.ids[r].tolist() if i != query_id]
-        return sorted(found, key=lambda x: (-x[0], x[1]))[: self.k]
+        return sorted(found, key=lambda x: (-round(x[0], DECIMALS), x[1]))[: self.k]
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, confidence: float = CONFIDENCE) -> DataFrame:
@@ -120,6 +122,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, confi
     keys = ["shard", "block"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
     # Each shard gives k rows a query at most; the best k of all are kept.
-    best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("order"), "vec_id", "score"))), 1, k)
+    best = F.slice(F.array_sort(F.collect_list(F.struct((-F.round("score", DECIMALS)).alias("order"), "vec_id", "score"))), 1, k)
     ranked = found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("rank", "hit"))
     return ranked.select("query_id", (F.col("rank") + 1).cast("int").alias("rank"), "hit.vec_id", "hit.score")
