@@ -46,7 +46,7 @@ MORE_RULES = (
     Rule(
         "private_key",
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-        r"(?:[^-]*+(?:-(?!----)[^-]*+){0,100}+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+        r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
     ),
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}+"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}+"),
