@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Matches that are placed one after the other.
+BLOCK = 128
 SPAN = "array<struct<start: int, end: int, text: string>>"
 
 
@@ -34,7 +36,27 @@ def matches(text: Column, pattern: str, holds: str | None = None) -> Column:
         return F.struct(F.coalesce(end, start).alias("at"), more.alias("out"))
 
     begin = F.struct(F.lit(0).alias("at"), none.alias("out"))
-    placed = F.aggregate(pairs, begin, add, lambda state: state["out"])
+
+    def block(some: Column, k: Column) -> Column:
+        """Spans of a few matches, counted from where the first gap begins, and how far they reach."""
+        return F.aggregate(F.slice(some, k * BLOCK + 1, F.lit(BLOCK)), begin, add)
+
+    def shift(state: Column, part: Column) -> Column:
+        moved = F.transform(
+            part["out"],
+            lambda s: F.struct((s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"), s["text"].alias("text")),
+        )
+        return F.struct((state["at"] + part["at"]).alias("at"), F.concat(state["out"], F.array(moved)).alias("out"))
+
+    def place(some: Column) -> Column:
+        # An array that grows is copied at every step, so many matches are placed in blocks.
+        parts = F.transform(F.sequence(F.lit(0), F.floor((F.size(some) - 1) / BLOCK).cast("int")), lambda k: block(some, k))
+        whole = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("out"))
+        many = F.aggregate(parts, whole, shift, lambda state: F.flatten(state["out"]))
+        return F.when(F.size(some) <= BLOCK, F.aggregate(some, begin, add, lambda state: state["out"])).otherwise(many)
+
+    # As the only element of an array, the matches are worked out once for all blocks.
+    placed = F.transform(F.array(pairs), place)[0]
     return F.when(worth, placed).otherwise(none)
 
 
