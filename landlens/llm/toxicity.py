@@ -22,14 +22,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landlens.llm.corpus import label_sample, shingles
+from landlens.llm.corpus import label_sample, saved, shingles
 
-#: Labelled documents the model is fitted on at most, and terms it keeps at most.
+#: Labelled documents the model is fitted on at most.
 SAMPLE_DOCS = 20_000
-MAX_TERMS = 20_000
-#: Likelihood-ratio statistic that a term needs to be kept (20: five in a million by chance).
+#: Likelihood-ratio statistic from which a term tells toxic from clean text, either way (20: five in a million by chance).
 MIN_EVIDENCE = 20.0
-#: Score of a token outside the model: a passage ends after a stretch of these.
+#: Score of a token that tells nothing: a passage ends after a stretch of these.
 NEUTRAL = -0.2
 #: Pseudo-tokens that the prior adds to either class, spread as in the whole sample.
 PRIOR_TOKENS = 1_000.0
@@ -133,6 +132,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS)
         .dropDuplicates(["label", "sketch"])
         .select("label", "text")
     )
+    distinct = saved(distinct, "labelled-texts")  # read three times
     counts = distinct.mapInPandas(_count_terms, "term string, toxic long, clean long")
     counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     totals = distinct.mapInPandas(_count_tokens, "label int, tokens long").groupBy("label").sum("tokens").collect()
@@ -146,18 +146,8 @@ def fit(documents: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS)
     ]
     share = tokens[1] / (tokens[0] + tokens[1])
     seen = F.col("toxic") + F.col("clean")
-    evidence = 2 * (
-        F.col("toxic") * F.log(F.col("toxic") / (seen * share))
-        + F.coalesce(F.col("clean") * F.log(F.col("clean") / (seen * (1 - share))), F.lit(0.0))
-    )
-    scored = (
-        counts.filter("toxic > 0")
-        .select("term", (odds[0] - odds[1]).alias("score"), evidence.alias("evidence"))
-        .filter((F.col("score") > 0) & (F.col("evidence") >= MIN_EVIDENCE))
-        .orderBy(F.desc("score"), "term")
-        .limit(MAX_TERMS)
-        .collect()
-    )
+    parts = [F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (seen * s))).otherwise(0.0) for c, s in (("toxic", share), ("clean", 1 - share))]
+    scored = counts.filter(2 * (parts[0] + parts[1]) >= MIN_EVIDENCE).select("term", (odds[0] - odds[1]).alias("score")).collect()
     return _calibrated(ToxicityModel({r["term"]: r["score"] for r in scored}), distinct)
 
 
