@@ -44,3 +44,19 @@ def test_passages_are_the_maximal_scoring_ones():
         mine = [sum(scores[s:e]) for s, e, _ in found]
         assert sum(mine) == pytest.approx(sum(sum(scores[s:e]) for s, e in best(scores)))
         assert [x for *_, x in found] == pytest.approx(mine)
+
+
+def test_long_forms_stay_apart():
+    # Texts made up for the test: the forms of their words differ only at the end.
+    first, second = (quality.indicators(" ".join(["aB1-" * 40 + end] * 3)) for end in ("x", "9"))
+    assert first and not set(first) & (set(second) - {f"=\t{k}" for k in range(4)})
+
+
+def test_words_of_clean_text_speak_against_toxicity(spark):
+    # Texts made up for the test: "grim" stands in toxic ones, "kindly" in clean ones.
+    rows = [(k, f"text number{k} of its own {'grim grim' if k % 2 else 'kindly'} word{k} here{k} and{k} there{k}") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(300)], "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels)
+    assert model.token_score("grim") > 1 and model.token_score("kindly") < -1
+    assert model.token_score("text") == toxicity.NEUTRAL

@@ -94,3 +94,16 @@ def test_nearest_vectors_match_brute_force(spark):
         right += len({i for _, i, _ in own} & set(np.argsort(-score, kind="stable")[:5].tolist()))
     assert right >= 0.9 * 5 * 150
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_a_few_words_count_only_as_a_line_of_their_own():
+    items = [(0, "Yes"), (1, "in the end")]
+    assert held(items, "Yes", "He said yes. So be it", "Well.\nYes.\nNo", "2) yes!", "That is it in the end, or not", "So: in the end.") == [{0}, set(), {0}, {0}, set(), {1}]
+
+
+def test_equally_near_vectors_come_by_id(spark):
+    rows = [(k, [float(k), 2.0 * k, 0.5 * k]) for k in range(1, 400)] + [(0, [1.0, 2.0, 0.5]), (500, [1.0, 0.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.filter("vec_id in (0, 3, 300)")).collect()
+    for query, near in ((0, [1, 2, 3, 4, 5]), (3, [0, 1, 2, 4, 5]), (300, [0, 1, 2, 3, 4])):
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == near
