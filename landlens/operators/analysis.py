@@ -371,9 +371,34 @@ def indicator_correlation(clean: DataFrame, indicators: DataFrame) -> DataFrame:
     )
 
 
+def summary_panel(clean: DataFrame) -> DataFrame:
+    """Sum and number of prices per city, cleaned district and month, undated ones under no month.
+
+    A few thousand rows, from which the whole market summary follows.
+    """
+    month = F.trunc("ngay_dang_parsed", "month").alias("month_date")
+    return clean.groupBy("city_norm", "quan_huyen_clean", month).agg(
+        F.sum("gia_m2_trieu").alias("total"), F.count(F.lit(1)).alias("listing_count")
+    )
+
+
+def summary_from_panel(panel: DataFrame) -> DataFrame:
+    """The market summary from a kept panel of sums."""
+    dated_panel = panel.filter("month_date is not null")
+    mean = (F.sum("total") / F.sum("listing_count")).alias("avg_price_m2")
+    monthly = dated_panel.groupBy("city_norm", "month_date").agg(mean)
+    monthly = monthly.withColumn("year_month", unpadded_month_label("month_date"))
+    by_district = dated_panel.withColumn("avg_price_m2", F.col("total") / F.col("listing_count"))
+    records = panel.groupBy("city_norm").agg(F.sum("listing_count").alias("_records"))
+    return _summary(records, hotspots_from_panel(by_district), cycle_from_monthly(monthly))
+
+
 def market_summary(clean: DataFrame, hotspots: DataFrame, cycle: DataFrame) -> DataFrame:
     """Per city: hotspot count, mean district growth, latest phase, records analysed."""
-    counts = clean.groupBy("city_norm").agg(F.count(F.lit(1)).alias("_records"))
+    return _summary(clean.groupBy("city_norm").agg(F.count(F.lit(1)).alias("_records")), hotspots, cycle)
+
+
+def _summary(counts: DataFrame, hotspots: DataFrame, cycle: DataFrame) -> DataFrame:
     total = F.sum("_records").over(Window.partitionBy())
     hot = hotspots.groupBy("city_norm").agg(
         F.count_if(F.coalesce(F.col("is_hotspot"), F.lit(False))).alias("hotspot_count"),

@@ -201,6 +201,36 @@ def clean_listings(listings: DataFrame) -> DataFrame:
     return derive(survivors).select(*CLEAN_COLUMNS)
 
 
+#: Areas of 8 m2 and more are whole multiples of this in single precision; below 1000 m2 that takes 30 bits.
+_AREA_STEP, _AREA_BITS = 2.0**-20, 30
+#: Days since 1970 that stand for no date: later than any.
+_UNDATED = 1 << 31
+
+
+def clean_prices(listings: DataFrame) -> DataFrame:
+    """The clean table's rows with only what price analyses read.
+
+    Columns: city_norm, quan_huyen_clean, ngay_dang_parsed, month, gia_m2_trieu.
+    The earliest posting of a duplicate group wins, then the smaller area. Both
+    are packed into one number, so that the groups are hash-aggregated and
+    nothing but them and that number is shuffled.
+    """
+    keyed = with_dedup_identity(typed_listings(listings))
+    day = F.coalesce(F.unix_date("ngay_dang_parsed").cast("long"), F.lit(_UNDATED))
+    area = (F.col("dien_tich").cast("double") / _AREA_STEP).cast("long")
+    first = keyed.groupBy(*DEDUP_COLUMNS).agg(F.min(F.shiftleft(day, _AREA_BITS) + area).alias("_first"))
+    day = F.shiftright("_first", _AREA_BITS)
+    area = (F.col("_first") - F.shiftleft(day, _AREA_BITS)).cast("double") * _AREA_STEP
+    posted = F.when(day < _UNDATED, F.date_from_unix_date(F.when(day < _UNDATED, day).cast("int")))
+    return first.select(
+        "city_norm",
+        clean_district("dedup_district").alias("quan_huyen_clean"),
+        posted.alias("ngay_dang_parsed"),
+        F.month(posted).alias("month"),
+        price_per_m2("gia_ban", area.cast("float")).alias("gia_m2_trieu"),
+    )
+
+
 def clean_listings_before_dedup(listings: DataFrame) -> DataFrame:
     """The clean table's rows before deduplication, with the identity columns."""
     return derive(with_dedup_identity(typed_listings(listings)))

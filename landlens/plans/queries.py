@@ -22,7 +22,7 @@ from landlens.operators import extract as E
 from landlens.operators import properties as P
 from landlens.operators import quality as Q
 from landlens.operators import views as V
-from landlens.operators.clean import clean_listings
+from landlens.operators.clean import clean_listings, clean_prices
 from landlens.plans import batch as B
 from landlens.plans.month_views import add_landed_dates, month_view
 from landlens.plans.view_versions import current_view, publish_version
@@ -53,6 +53,10 @@ def _clean(spark, d):
     return clean_listings(read_listings(spark, d))
 
 
+def _prices(spark, d):
+    return clean_prices(read_listings(spark, d))
+
+
 def _indicators(spark, d):
     return read_indicators(spark, table_path(d, "econ_indicators"))
 
@@ -113,43 +117,43 @@ def clean_listings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.price_trend(_clean(spark, tables_dir))
+    return A.price_trend(_prices(spark, tables_dir))
 
 
 def district_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.district_momentum(_clean(spark, tables_dir))
+    return A.district_momentum(_prices(spark, tables_dir))
 
 
 def momentum_calendar_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.momentum_calendar_months(_clean(spark, tables_dir))
+    return A.momentum_calendar_months(_prices(spark, tables_dir))
 
 
 def seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.seasonality(_clean(spark, tables_dir))
+    return A.seasonality(_prices(spark, tables_dir))
 
 
 def district_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.district_hotspots(_clean(spark, tables_dir))
+    return A.district_hotspots(_prices(spark, tables_dir))
 
 
 def top_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.top_hotspots(A.district_hotspots(_clean(spark, tables_dir)))
+    return A.top_hotspots(A.district_hotspots(_prices(spark, tables_dir)))
 
 
 def market_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.market_cycle(_clean(spark, tables_dir))
+    return A.market_cycle(_prices(spark, tables_dir))
 
 
 def market_cycle_full_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.market_cycle(_clean(spark, tables_dir), require_full_frame=True)
+    return A.market_cycle(_prices(spark, tables_dir), require_full_frame=True)
 
 
 def indicator_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.indicator_correlation(_clean(spark, tables_dir), _indicators(spark, tables_dir))
+    return A.indicator_correlation(_prices(spark, tables_dir), _indicators(spark, tables_dir))
 
 
 def price_with_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.price_with_indicators(_clean(spark, tables_dir), _indicators(spark, tables_dir))
+    return A.price_with_indicators(_prices(spark, tables_dir), _indicators(spark, tables_dir))
 
 
 def indicator_months_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,17 +161,16 @@ def indicator_months_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Market summary; the clean table feeds three parts, so it is built once and kept."""
-    clean = B.keep_table(_clean(spark, tables_dir))
-    return A.market_summary(clean, A.district_hotspots(clean), A.market_cycle(clean))
+    """Market summary; all its parts follow from one small panel, which is kept."""
+    return A.summary_from_panel(B.keep_table(A.summary_panel(_prices(spark, tables_dir))))
 
 
 def year_over_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.yearly_change(_clean(spark, tables_dir))
+    return A.yearly_change(_prices(spark, tables_dir))
 
 
 def district_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.district_monthly_stats(_clean(spark, tables_dir))
+    return A.district_monthly_stats(_prices(spark, tables_dir))
 
 
 REPORT_SCHEMA = (
@@ -231,15 +234,15 @@ def late_landed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.city_coverage(_clean(spark, tables_dir))
+    return Q.city_coverage(_prices(spark, tables_dir))
 
 
 def district_median_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.district_median_price(_clean(spark, tables_dir))
+    return Q.district_median_price(_prices(spark, tables_dir))
 
 
 def district_latest_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.district_latest_price(_clean(spark, tables_dir))
+    return Q.district_latest_price(_prices(spark, tables_dir))
 
 
 def lot_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,3 +48,17 @@ def test_district_median_rank_within_one_percent(spark):
         slack = 0 if r.n <= 100 else math.ceil(0.01 * r.n)
         # Some position of the returned value (below+1 .. upto) lies within the slack.
         assert r.below + 1 <= target + slack and r.upto >= target - slack, r
+
+
+def test_price_analyses_deduplicate_by_hash_and_shuffle_few_columns(spark, tables_small):
+    from landlens.operators.clean import clean_listings, clean_prices
+
+    listings = read_listings(spark, tables_small)
+    plan = clean_prices(listings)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan and "phuong_xa" not in plan
+    narrow = clean_prices(listings)
+    whole = clean_listings(listings).select(*narrow.columns)
+    assert narrow.count() == whole.count()
+    dates = ["city_norm", "quan_huyen_clean", "ngay_dang_parsed", "month"]
+    assert narrow.select(*dates).exceptAll(whole.select(*dates)).count() == 0
+    assert narrow.exceptAll(whole).count() <= narrow.count() // 1_000
