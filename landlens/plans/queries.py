@@ -340,6 +340,10 @@ def message_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.message_validation(read_messages(spark, tables_dir))
 
 
+def message_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.message_schema_drift(read_messages(spark, tables_dir))
+
+
 def resent_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.resent_messages(read_messages(spark, tables_dir))
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, VariantType
 
-from landlens.functions.variants import text_of
+from landlens.functions.listing import utc_date
+from landlens.functions.variants import json_type, text_of
 from landlens.schema import LISTING_FIELDS, MESSAGE_LISTING_SCHEMA
 
 NULL_VALUE = "null_value"
@@ -89,6 +90,22 @@ def parse_listing_messages(messages: DataFrame) -> DataFrame:
     return with_listing_fields(rows).withColumnRenamed("timestamp", "kafka_timestamp")
 
 
+def message_schema_drift(messages: DataFrame) -> DataFrame:
+    """Per UTC day: which fields the usable messages hold, with which JSON types, and how often.
+
+    Listing fields that a message lacks count as missing, so on each day the
+    messages of every listing field add up to all of them. Fields of an unfit type
+    are read as null elsewhere; here such a change of format shows.
+    """
+    usable = messages.filter(is_json_object(F.col("value")))
+    read = usable.select(utc_date("timestamp").alias("message_date"), F.from_json("value", "map<string, variant>").alias("held"))
+    declared = F.array(*map(F.lit, LISTING_FIELDS))
+    named = read.select("message_date", "held", F.explode(F.array_union(F.map_keys("held"), declared)).alias("field"))
+    kind = F.when(F.map_contains_key("held", F.col("field")), json_type(F.try_element_at("held", "field"))).otherwise("missing")
+    counts = named.groupBy("message_date", "field", kind.alias("json_type")).agg(F.count(F.lit(1)).alias("messages"))
+    return counts.select("message_date", "field", "json_type", F.col("field").isin(LISTING_FIELDS).alias("declared"), "messages")
+
+
 def resent_messages(messages: DataFrame) -> DataFrame:
     """Values carried by two or more messages, with their spread in time.
 

@@ -60,3 +60,16 @@ def test_numbers_are_written_in_plain_digits(spark):
     found = [r.t for r in texts.orderBy("k").collect()]
     assert found == ["12000000.0", "0.0005", "123456789.125", "5.0", "0.95", "0.00000015", "1.0E30", "-25000000.0"]
     assert texts.filter(F.col("t").isNull()).count() == 0
+
+
+def test_changed_message_formats_show(spark):
+    from landlens.schema import LISTING_FIELDS
+    from landlens.sources.messages import message_schema_drift
+
+    values = ['{"gia_ban":5,"so_tang":null,"new":[1]}', '{"gia_ban":"5","Gia_ban":true,"gia_ban":{}}', "[1]", None]
+    found = message_schema_drift(messages_df(spark, [(0, k, T0, v) for k, v in enumerate(values)])).collect()
+    counts = {(r.field, r.json_type): r.messages for r in found}
+    assert counts["new", "array"] == counts["so_tang", "null"] == counts["Gia_ban", "boolean"] == counts["gia_ban", "number"] == 1
+    assert counts["quan_huyen", "missing"] == 2
+    assert all(sum(r.messages for r in found if r.field == f) == 2 for f in LISTING_FIELDS)
+    assert {r.field for r in found if not r.declared} == {"new", "Gia_ban"}
