@@ -93,6 +93,12 @@ def test_card_ingest_appends_each_unit_once(spark):
     pages = sorted(r.page_no for r in spark.read.parquet(target).collect())
     assert pages == [1, 1, 2, 2, 3, 3]
 
+    # One small batch for each unit, or one for all of them.
+    for limit, batches in ((1, 3), (1 << 30, 1)):
+        query = S.start_card_ingest(spark, src, os.path.join(base, f"t{limit}"), os.path.join(base, f"ck{limit}"), limit)
+        run(query)
+        assert len([p for p in query.recentProgress if p["numInputRows"]]) == batches
+
 
 def test_quarantine_reasons(spark):
     rows = [(0, 0, T0, None), (0, 1, T0, ""), (0, 2, T0, '{"a": 1'), (0, 3, T0, "null"), (0, 4, T0, "[1]"),
