@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from landlens.functions.listing import month_label, parse_post_date, price_per_m2, utc_date
 from landlens.ledger import Ledger
 from landlens.operators.clean import MONTH_MEDIAN, apply_profile, with_city
-from landlens.sources.written import read_written
 
 #: Size of the sketches: medians are exact up to about this many prices, and off by under 0.2 % of the ranks beyond.
 SKETCH_K = 4096
