@@ -21,6 +21,7 @@ from landlens.functions.cards import number_text
 from landlens.operators import extract as E
 from landlens.operators import properties as P
 from landlens.operators import quality as Q
+from landlens.operators import valuation
 from landlens.operators import views as V
 from landlens.operators.clean import clean_listings, clean_prices
 from landlens.plans import batch as B
@@ -412,6 +413,13 @@ def property_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.property_price_changes(_listings(spark, tables_dir))
 
 
+def price_estimates(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2025, 4, 1)) -> DataFrame:
+    """Listings posted from a day on, with the price per m2 that earlier listings suggest, to show cheap and dear ones."""
+    listings = _listings(spark, tables_dir)
+    known = B.keep_table(valuation.known_prices(listings, cutoff))
+    return valuation.price_estimates(listings, known, cutoff)
+
+
 # ---- views that follow new data ------------------------------------------
 
 
