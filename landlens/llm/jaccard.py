@@ -1,14 +1,15 @@
 """Similarity join of texts: Jaccard similarity of their word n-grams.
 
 Texts with the same n-grams are one text from the start. Bands of MinHash
-values bring together the texts that can be similar at all. Within a group of
-such texts, pairs are compared by more and more MinHash values, and a pair is
-dropped as soon as it is improbable that it reaches the threshold; the exact
-similarity decides on the rest.
-
-A group of any size is cut into blocks, and each pair of blocks is one piece of
-work with a bounded number of texts. Pieces report how many links each text
-has and how texts hang together, never the pairs.
+values bring together the texts that can be similar at all. Such pairs are
+compared by more and more MinHash values, and a pair is dropped as soon as it is
+improbable that it reaches the threshold; the exact similarity decides on the rest.
+
+Texts are put into places of a bounded size, next to texts they share a band with.
+Two places meet only if they share a band, so long chains of texts that are each
+a little like the next cost no more than their links. Each meeting is one piece of
+work. Pieces report how many links each text has and how texts hang together,
+never the pairs.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ BANDS, ROWS = 42, 6
 STEPS = (36, 84, 252)
 #: A pair is dropped when it reaches the threshold with less than this probability.
 TOLERANCE = 1e-6
-#: Texts in a block.
-BLOCK = 128
+#: Texts in one place, on average at most.
+PLACE = 128
 
 _rng = np.random.default_rng(20240607)
 _FACTORS = _rng.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -92,7 +93,7 @@ def _signed(documents: DataFrame, words: int) -> DataFrame:
 
 
 def _compare(threshold: float, words: int):
-    """Work on one pair of blocks after another; rows arrive sorted by piece."""
+    """Work on one pair of places after another; rows arrive sorted by piece."""
     fewest = least_matches(threshold, TOLERANCE)
 
     def piece(rows: pd.DataFrame) -> pd.DataFrame:
@@ -100,7 +101,7 @@ def _compare(threshold: float, words: int):
         values = np.stack([minhashes(g) for g in grams])
         sizes = np.array([len(g) for g in grams])
         ids, copies = rows["doc_id"].to_numpy(), rows["copies"].to_numpy()
-        block, (first, second) = rows["block"].to_numpy(), rows.iloc[0][["first", "second"]]
+        place, first, second = rows["place"].to_numpy(), rows["first"].iloc[0], rows["second"].iloc[0]
         flat, number = np.unique(np.concatenate(grams), return_inverse=True)
         ends = np.cumsum(sizes)
         number = np.split(number, ends[:-1])
@@ -108,8 +109,8 @@ def _compare(threshold: float, words: int):
         mark = np.zeros(len(flat), dtype=bool)
         for i in range(len(ids)):
             others = np.arange(i + 1, len(ids))
-            if first != second:  # pairs within a block belong to another piece
-                others = others[block[others] != block[i]]
+            if first != second:  # pairs of one place belong to another piece
+                others = others[place[others] != place[i]]
             near = np.minimum(sizes[others], sizes[i]) >= threshold * np.maximum(sizes[others], sizes[i])
             others, done, equal = others[near], 0, 0
             for n, m in zip(STEPS, fewest, strict=True):
@@ -134,7 +135,7 @@ def _compare(threshold: float, words: int):
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         open_rows: list[pd.DataFrame] = []
         for rows in batches:
-            keys = rows[["cluster", "first", "second"]]
+            keys = rows[["first", "second"]]
             cuts = np.flatnonzero((keys != keys.shift()).any(axis=1))
             for start, end in zip(cuts, [*cuts[1:], len(rows)], strict=True):
                 part = rows.iloc[start:end]
@@ -160,6 +161,29 @@ def _join(top: np.ndarray, i: int, j: int) -> None:
     top[max(a, b)] = min(a, b)
 
 
+def _meetings(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Places (id, place) of the texts that share a band, and which places meet (first, second).
+
+    `members` has one row (id, band) for each band of a text. A text goes to the
+    smallest id that it shares a band with; where many do, they are spread over
+    several places.
+    """
+    shared = members.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
+    shared = saved(members.join(shared.drop("most"), "band"), "shared-bands")
+    near = shared.groupBy("id").agg(F.min("least").alias("near"))
+    spread = near.groupBy("near").agg(F.ceil(F.count("*") / PLACE).alias("places"))
+    place = F.xxhash64("near", F.pmod(F.xxhash64("id"), "places"))
+    placed = saved(near.join(spread, "near").select("id", place.alias("place")), "places")
+
+    within = placed.groupBy("place").agg(F.count("*").alias("n")).filter("n > 1")
+    bands = shared.join(placed, "id").select("band", "place").distinct()
+    several = bands.groupBy("band").agg(F.min("place").alias("least"), F.max("place").alias("most")).filter("least < most")
+    bands = saved(bands.join(several, "band", "left_semi"), "bands-of-places")
+    across = bands.withColumnRenamed("place", "first").join(bands.withColumnRenamed("place", "second"), "band").filter("first < second")
+    own = within.select(F.col("place").alias("first"), F.col("place").alias("second"))
+    return placed, own.unionByName(across.select("first", "second").distinct())
+
+
 def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, words: int = WORDS) -> DataFrame:
     """One row per document: doc_id, class_id and n_links.
 
@@ -173,29 +197,17 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, words:
     same = signed.groupBy("same").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     same = saved(same, "copies")
     distinct = signed.join(same.select(F.col("id").alias("doc_id"), "copies"), "doc_id", "left_semi")
-    members = distinct.select("doc_id", F.explode("bands").alias("band"))
-    first = members.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).filter("a < last")
-    candidates = connected_components(members.join(first, "band").select("a", F.col("doc_id").alias("b")))
-
-    clusters = saved(candidates.join(same, "id"), "clusters")
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed, meetings = _meetings(distinct.select(F.col("doc_id").alias("id"), F.explode("bands").alias("band")))
+    ends = F.array_distinct(F.array("first", "second"))
     placed = (
-        clusters.join(blocks, "component")
-        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.col("id").alias("doc_id"),
-            "copies",
-            F.col("component").alias("cluster"),
-            "block",
-            F.least("block", "other").alias("first"),
-            F.greatest("block", "other").alias("second"),
-        )
+        placed.join(same, "id")
+        .join(meetings.withColumn("place", F.explode(ends)), "place")
+        .select(F.col("id").alias("doc_id"), "copies", "place", "first", "second")
     )
     texts = documents.select("doc_id", "text").filter("text is not null").dropDuplicates(["doc_id"])
-    pieces = placed.join(texts, "doc_id").repartition("cluster", "first", "second")
+    pieces = placed.join(texts, "doc_id").repartition("first", "second")
     compared = saved(
-        pieces.sortWithinPartitions("cluster", "first", "second").mapInPandas(
+        pieces.sortWithinPartitions("first", "second").mapInPandas(
             _compare(threshold, words), "doc_id long, links long, hub long"
         ),
         "links",

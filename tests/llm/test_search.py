@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from landlens.llm import decontamination, jaccard, neighbours
 
@@ -41,6 +42,26 @@ def test_links_and_classes_are_those_of_brute_force(spark):
     assert jaccard.similar_documents(table.limit(0)).count() == 0
 
 
+def test_only_places_that_share_a_band_meet(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "PLACE", 3)
+    words = [f"w{i}" for i in range(3_200)]
+    docs = [words[i * 10 : i * 10 + 200] for i in range(300)]  # each is a little like the next
+    table = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    links = [0] * len(docs)
+    for i, a in enumerate(docs):
+        for j in range(i + 1, min(i + 5, len(docs))):
+            common = len(set(a) & set(docs[j])) - 4  # runs of five words
+            if common >= 0.8 * (2 * 196 - common):
+                links[i] += 1
+                links[j] += 1
+    found = {r.doc_id: (r.class_id, r.n_links) for r in jaccard.similar_documents(table).collect()}
+    assert found == {i: (0, n) for i, n in enumerate(links)}
+    bands = jaccard._signed(table, 5).select(F.col("doc_id").alias("id"), F.explode("bands").alias("band"))
+    placed, meetings = jaccard._meetings(bands)
+    places = placed.select("place").distinct().count()
+    assert places > 50 and meetings.count() < places**2 / 6
+
+
 def test_benchmark_items_are_found_with_other_values(spark):
     item = "A train leaves the old station at 60 km per hour and reaches the harbour after 45 minutes, so how far did it travel on that day?"
     other = item.replace("60", "80").replace("45", "30")
