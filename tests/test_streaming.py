@@ -179,3 +179,13 @@ def test_stream_starters_run_on_message_files(spark, tables_small):
     got = spark.read.parquet(os.path.join(base, "q"))
     expected = message_validation(spark.read.parquet(os.path.join(tables_small, "listing_messages.parquet")))
     assert got.count() == expected.count() > 0
+
+
+def test_a_large_partition_becomes_several_documents(spark, tmp_path):
+    for rows, sizes in ((7, [1, 3, 3]), (6, [3, 3])):
+        path = tmp_path / str(rows)
+        df = listings_df(spark, [listing(duong_pho=f"s{i}") for i in range(rows)]).coalesce(1)
+        write_json_array_documents(df, str(path), max_records=3)
+        documents = [json.loads(f.read_text(encoding="utf-8")) for f in path.glob("*.txt")]
+        assert sorted(map(len, documents)) == sizes
+        assert sorted(r["duong_pho"] for d in documents for r in d) == [f"s{i}" for i in range(rows)]
