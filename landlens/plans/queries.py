@@ -270,7 +270,7 @@ def read_landed_range(
 ) -> DataFrame:
     """Land the listings by UTC landing day, then scan only the days of a range."""
     base = os.path.join(run_dir(spark, "landing_area"), "listings")
-    write_landing_area(_listings(spark, tables_dir), base)
+    write_landing_area(_listings(spark, tables_dir), base, compression="gzip")
     return read_landed(spark, base, from_date, to_date).select(*LANDED_COLUMNS)
 
 

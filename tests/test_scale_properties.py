@@ -3,10 +3,12 @@
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from landlens.operators import quality as Q
 from landlens.operators.clean import clean_listings
+from landlens.plans import queries
 from landlens.sources.tables import read_listings
 from tests.conftest import data_root
 from tests.rows import listing, listings_df
@@ -62,3 +64,11 @@ def test_price_analyses_deduplicate_by_hash_and_shuffle_few_columns(spark, table
     dates = ["city_norm", "quan_huyen_clean", "ngay_dang_parsed", "month"]
     assert narrow.select(*dates).exceptAll(whole.select(*dates)).count() == 0
     assert narrow.exceptAll(whole).count() <= narrow.count() // 1_000
+
+
+@pytest.mark.parametrize("job, folder", [("read_landed_range", "landing_area")])
+def test_json_lines_are_written_compressed(spark, tables_small, tmp_path, monkeypatch, job, folder):
+    monkeypatch.setattr(queries, "run_dir", lambda spark, name: str(tmp_path / name))
+    assert getattr(queries, job)(spark, tables_small).count()
+    files = list((tmp_path / folder).rglob("part-*"))
+    assert files and all(f.name.endswith(".json.gz") for f in files)
