@@ -353,7 +353,7 @@ def publish_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every listing as a JSON message (to a file handoff here) and return them."""
     msgs = M.listing_messages_out(_listings(spark, tables_dir))
     target = os.path.join(run_dir(spark, "publish_listings"), "topic")
-    M.publish(msgs, "json", path=target)
+    M.publish(msgs, "json", {"compression": "gzip"}, target)
     return spark.read.schema("value string").json(target)
 
 

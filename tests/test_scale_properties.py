@@ -66,7 +66,7 @@ def test_price_analyses_deduplicate_by_hash_and_shuffle_few_columns(spark, table
     assert narrow.exceptAll(whole).count() <= narrow.count() // 1_000
 
 
-@pytest.mark.parametrize("job, folder", [("read_landed_range", "landing_area")])
+@pytest.mark.parametrize("job, folder", [("read_landed_range", "landing_area"), ("publish_listings", "publish_listings")])
 def test_json_lines_are_written_compressed(spark, tables_small, tmp_path, monkeypatch, job, folder):
     monkeypatch.setattr(queries, "run_dir", lambda spark, name: str(tmp_path / name))
     assert getattr(queries, job)(spark, tables_small).count()
