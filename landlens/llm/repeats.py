@@ -30,10 +30,10 @@ ANCHOR = 20
 GROUP = 5_000
 
 
-def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of the anchor, hash of the bytes, start and end of each piece; a text shorter than a repeat has none."""
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of the anchor, start and end of each piece; a text shorter than a repeat has none."""
     if len(text) < LEAST:
-        return (np.zeros(0, dtype=np.int64),) * 4
+        return (np.zeros(0, dtype=np.int64),) * 3
     n = len(text) - ANCHOR + 1
     words = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
     low = words[:n] * np.uint64(0x9E3779B97F4A7C15) + words[8 : n + 8] * np.uint64(0xC2B2AE3D27D4EB4F)
@@ -41,18 +41,26 @@ def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     low = (low + words[ANCHOR - 8 : n + ANCHOR - 8]) * np.uint64(0xBF58476D1CE4E5B9)
     low ^= low >> np.uint64(32)
     low *= np.uint64(0x94D049BB133111EB)
-    grams, at = low, np.arange(n, dtype=np.int32)
-    # The leftmost smallest hash of each 50-byte string, from ever longer runs of anchors.
-    width, span = LEAST - ANCHOR + 1, 1
+    # The smallest hash of each 50-byte string, from ever longer runs of anchors.
+    least, width, span = low, LEAST - ANCHOR + 1, 1
     while span < width:
         step = min(span, width - span)
-        right = low[step:] < low[:-step]
-        low, at = np.where(right, low[step:], low[:-step]), np.where(right, at[step:], at[:-step])
+        least = np.minimum(least[:-step], least[step:])
         span += step
-    starts = np.concatenate([[0], np.flatnonzero(at[1:] != at[:-1]) + 1])
-    ends = np.concatenate([starts[1:], [len(at)]]) + LEAST - 1
+    # The leftmost anchor with that hash is another one than before if it was the first of the string, or the hash is new.
+    moved = (low[: len(least) - 1] == least[:-1]) | (least[1:] != least[:-1])
+    starts = np.concatenate([[0], np.flatnonzero(moved) + 1])
+    ends = np.concatenate([starts[1:], [len(least)]]) + LEAST - 1
+    return least[starts].view(np.int64), starts, ends
+
+
+def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of the anchor, hash of the bytes, start and end of each piece."""
+    grams, starts, ends = anchors(text)
+    if not len(grams):
+        return grams, grams, starts, ends
     parts = run_hashes(np.frombuffer(text, dtype=np.uint8), starts, ends)
-    return grams[at[starts]].view(np.int64), parts.view(np.int64), starts, ends
+    return grams, parts.view(np.int64), starts, ends
 
 
 def maximal_repeats(texts: list[bytes], least: int = LEAST) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -121,7 +129,7 @@ def _by_anchor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        found = [np.unique(pieces(t)[0]) for t in rows["text"]]
+        found = [np.unique(anchors(t)[0]) for t in rows["text"]]
         ids = np.repeat(rows["doc_id"].to_numpy(), [len(g) for g in found])
         yield pd.DataFrame({"doc_id": ids, "gram": np.concatenate([np.zeros(0, dtype=np.int64), *found])})
 

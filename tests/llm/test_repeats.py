@@ -3,7 +3,9 @@
 import random
 from collections import defaultdict
 
-from landlens.llm.repeats import maximal_repeats, pieces, without_repeats
+import pandas as pd
+
+from landlens.llm.repeats import _anchors, maximal_repeats, pieces, without_repeats
 
 
 def removed_bytes(docs, least=50):
@@ -90,3 +92,11 @@ def test_maximal_repeats_are_those_of_brute_force():
         t, s = min(at)
         found[texts[t][s : s + length]] = at
     assert found == expected
+
+
+def test_anchors_are_found_without_hashing_the_pieces(monkeypatch):
+    texts = [(t or "").encode() for _, t in made_up_documents()]
+    expected = [sorted(set(pieces(t)[0].tolist())) for t in texts]
+    monkeypatch.setattr("landlens.llm.repeats.run_hashes", None)
+    found = next(_anchors(iter([pd.DataFrame({"doc_id": range(len(texts)), "text": texts})])))
+    assert found.groupby("doc_id")["gram"].apply(list).to_dict() == {k: g for k, g in enumerate(expected) if g}
