@@ -108,9 +108,15 @@ def accepted_listings(listings: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_listings(listings: DataFrame) -> DataFrame:
-    """Rows landed more than once with identical values in every column."""
+    """Rows landed more than once with identical values in every column.
+
+    Hardly any rows are equal, so counting them before the shuffle would only hold
+    all rows of an input file in memory. They are dealt out first, and each task
+    counts a small share.
+    """
     return (
-        listings.groupBy(*LANDED_COLUMNS)
+        listings.repartition(*LANDED_COLUMNS)
+        .groupBy(*LANDED_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )

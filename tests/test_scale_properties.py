@@ -66,6 +66,12 @@ def test_price_analyses_deduplicate_by_hash_and_shuffle_few_columns(spark, table
     assert narrow.exceptAll(whole).count() <= narrow.count() // 1_000
 
 
+def test_exact_duplicates_hold_no_rows_before_the_shuffle(spark):
+    plan = Q.exact_duplicate_listings(listings_df(spark, [listing()] * 2))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" in plan[: plan.index("Exchange")] and "Aggregate" not in plan[plan.index("Exchange") :]
+
+
 @pytest.mark.parametrize("job, folder", [("read_landed_range", "landing_area"), ("publish_listings", "publish_listings")])
 def test_json_lines_are_written_compressed(spark, tables_small, tmp_path, monkeypatch, job, folder):
     monkeypatch.setattr(queries, "run_dir", lambda spark, name: str(tmp_path / name))
