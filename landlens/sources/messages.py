@@ -79,7 +79,8 @@ def with_listing_fields(messages: DataFrame) -> DataFrame:
     value = F.col("value")
     parsed = F.when(is_json_object(value), F.from_json(value, _PARSED_SCHEMA, {"mode": "PERMISSIVE"}))
     others = [c for c in messages.columns if c != "value"]
-    return messages.select(*others, parsed.alias("_parsed")).select(
+    # A filter on a field would move below the parsing and parse the value again each time it names the field; none moves below an explode.
+    return messages.select(*others, F.explode(F.array(parsed)).alias("_parsed")).select(
         *others, *[_typed_field(f) for f in MESSAGE_LISTING_SCHEMA.fields]
     )
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from landlens.operators import quality as Q
 from landlens.operators.clean import clean_listings
 from landlens.plans import queries
-from landlens.sources.tables import read_listings
+from landlens.sources.tables import read_listings, read_messages
+from landlens.streaming.streams import parsed_listing_stream
 from tests.conftest import data_root
 from tests.rows import listing, listings_df
 
@@ -78,3 +79,8 @@ def test_json_lines_are_written_compressed(spark, tables_small, tmp_path, monkey
     assert getattr(queries, job)(spark, tables_small).count()
     files = list((tmp_path / folder).rglob("part-*"))
     assert files and all(f.name.endswith(".json.gz") for f in files)
+
+
+def test_a_message_is_parsed_once_however_often_a_filter_names_its_fields(spark, tables_small):
+    plan = parsed_listing_stream(read_messages(spark, tables_small))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
